@@ -1,0 +1,20 @@
+"""Join helpers that broadcast a side only behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a lookup side may have to be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The count is one cheap job over a lookup table (a manifest, a per-file header
+    list, a per-key summary). Above the bound the side is returned unchanged, so
+    the planner falls back to a shuffle join and adaptive skew handling.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
