@@ -86,8 +86,8 @@ def approx_distinct_vendors_per_day(
     small_days = bounded_broadcast(estimate.filter(F.col("approx_vendors") <= exact_below).select("feed_day"), 100_000)
     exact = (
         rows.join(small_days, "feed_day", "left_semi")
-        .groupBy("feed_day", "VENDOR_ID")
-        .agg()
+        .select("feed_day", "VENDOR_ID")
+        .distinct()
         .groupBy("feed_day")
         .agg(F.count(F.lit(1)).alias("_exact"))
     )
