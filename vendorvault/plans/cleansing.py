@@ -110,3 +110,84 @@ def name_standardization(spark: SparkSession, folder: str) -> DataFrame:
     return raw.filter(F.col("vendor_name").isNotNull() & (F.col("vendor_name") != upper)).select(
         *_KEY, "vendor_id", F.col("vendor_name").alias("original_name"), upper.alias("standardized_name")
     )
+
+
+# Reference SQL (DuckDB dialect) for the cleansing rules, written from their definitions.
+def int_rule_sql(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match({c}, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim({c}) AS INTEGER) END)"
+
+
+def decimal_rule_sql(c: str) -> str:
+    pattern = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
+    return f"(CASE WHEN regexp_full_match({c}, {pattern}) THEN TRY_CAST(trim({c}) AS DOUBLE) END)"
+
+
+def _iso(y: str, m: str, d: str) -> str:
+    return (
+        f"(CASE WHEN length({y}) = 4 AND {y} <> '0000' AND length({m}) BETWEEN 1 AND 2 AND length({d}) BETWEEN 1 AND 2 "
+        f"THEN TRY_CAST({y} || '-' || lpad({m}, 2, '0') || '-' || lpad({d}, 2, '0') AS DATE) END)"
+    )
+
+
+def date_rule_sql(c: str) -> str:
+    s = f"replace(regexp_replace({c}, '[^0-9/-]', '', 'g'), '-', '/')"
+    a, b, d = (f"split_part({s}, '/', {i})" for i in (1, 2, 3))
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '[0-9]+/[0-9]+/[0-9]+') THEN "
+        f"COALESCE({_iso(a, b, d)}, {_iso(d, a, b)}, {_iso(d, b, a)}) END)"
+    )
+
+
+def iso_cast_sql(c: str) -> str:
+    t = f"replace(trim({c}), '/', '-')"
+    ex = "'^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})'"
+    parts = [f"regexp_extract({t}, {ex}, {i})" for i in (1, 2, 3)]
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}([ T][\\s\\S]*)?') "
+        f"THEN {_iso(*parts)} END)"
+    )
+
+
+CLEAN_PHONE_NUMBERS_SQL = """
+SELECT src_file, src_line, phone,
+       CASE WHEN regexp_full_match(trim(phone), '[0-9]{10,}') THEN trim(phone) END AS cleaned_phone
+FROM vendor_master_raw
+"""
+
+REPAIR_EMAILS_SQL = """
+SELECT src_file, src_line, contact_email, replace(contact_email, '[at]', '@') AS cleaned_email FROM vendor_master_raw
+"""
+
+PHONE_DIGITS_ONLY_SQL = """
+SELECT src_file, src_line, vendor_id, phone AS original_phone, regexp_replace(phone, '[^0-9]', '', 'g') AS cleaned_phone
+FROM vendor_master_raw WHERE phone IS NOT NULL
+"""
+
+CAST_VENDOR_COLUMNS_SQL = f"""
+SELECT src_file, src_line, {int_rule_sql("vendor_id")} AS VENDOR_ID, {int_rule_sql("total_orders")} AS TOTAL_ORDERS,
+       {decimal_rule_sql("projected_amount")} AS PROJECTED_AMOUNT, {decimal_rule_sql("rating")} AS RATING
+FROM vendor_master_raw
+"""
+
+QUARANTINE_INVALID_VENDORS_SQL = f"""
+SELECT src_file, src_line, vendor_id FROM vendor_master_raw WHERE {int_rule_sql("vendor_id")} IS NULL
+"""
+
+NORMALIZE_CONTRACT_DATES_SQL = f"""
+SELECT src_file, src_line, contract_start, contract_end,
+       {date_rule_sql("contract_start")} AS start_date, {date_rule_sql("contract_end")} AS end_date
+FROM vendor_master_raw
+"""
+
+CAST_CONTRACT_DATES_SQL = f"""
+SELECT src_file, src_line, contract_start, contract_end,
+       {iso_cast_sql("contract_start")} AS start_date, {iso_cast_sql("contract_end")} AS end_date
+FROM vendor_master_raw
+"""
+
+DEDUP_VENDOR_ROWS_SQL = f"""
+SELECT vendor_key, src_file, src_line FROM (
+  SELECT {int_rule_sql("vendor_id")} AS vendor_key, src_file, src_line,
+         ROW_NUMBER() OVER (PARTITION BY {int_rule_sql("vendor_id")} ORDER BY src_line DESC, src_file DESC) AS rn
+  FROM vendor_master_raw) WHERE rn = 1
+"""

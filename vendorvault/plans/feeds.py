@@ -96,6 +96,32 @@ def approx_distinct_vendors_per_day(
     )
 
 
+# Reference SQL (DuckDB dialect) for the exact feed reports.
+_FEED_DAY_SQL = "COALESCE(m.feed_day, TRY_STRPTIME(regexp_extract(f.feed_file, '_([0-9]{8})_', 1), '%Y%m%d')::DATE)"
+_FEED_ID_SQL = "(CASE WHEN regexp_full_match(f.vendor_id, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f.vendor_id) AS INTEGER) END)"
+_FEED_ROWS_SQL = f"""
+WITH r AS (SELECT f.feed_file, f.src_line, {_FEED_DAY_SQL} AS feed_day, {_FEED_ID_SQL} AS vid
+           FROM vendor_feed_raw f LEFT JOIN feed_manifest m ON f.feed_file = m.file_name)
+"""
+
+LATE_FEED_FILES_SQL = """
+SELECT file_name, feed_day, source_system, arrived_at,
+       CAST(CAST(timezone('UTC', arrived_at) AS DATE) - feed_day AS INTEGER) AS days_late
+FROM feed_manifest WHERE arrived_at IS NOT NULL AND CAST(timezone('UTC', arrived_at) AS DATE) > feed_day
+"""
+
+FEED_VOLUME_BY_DAY_SQL = _FEED_ROWS_SQL + """
+SELECT feed_day, COUNT(DISTINCT feed_file) AS files, COUNT(*) AS rows,
+       COUNT(DISTINCT (feed_file, src_line)) AS lines, COUNT(DISTINCT vid) AS vendors
+FROM r GROUP BY feed_day
+"""
+
+MOST_FREQUENT_FEED_VENDORS_SQL = _FEED_ROWS_SQL + """
+SELECT vid AS VENDOR_ID, COUNT(*) AS feed_rows, COUNT(DISTINCT feed_day) AS feed_days
+FROM r WHERE vid IS NOT NULL GROUP BY vid ORDER BY feed_rows DESC, vid LIMIT 10
+"""
+
+
 def rating_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Quartiles of rating per country from a mergeable quantile sketch.
 

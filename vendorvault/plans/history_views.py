@@ -210,3 +210,90 @@ def new_vendors_per_day(spark: SparkSession, folder: str) -> DataFrame:
         .select("feed_day", F.coalesce("new_vendors", F.lit(0)).cast("bigint").alias("new_vendors"))
         .orderBy("feed_day")
     )
+
+
+# Reference SQL (DuckDB dialect) for the history views.
+VENDOR_VERSION_HISTORY_SQL = """
+SELECT VENDOR_SK, VENDOR_ID, CONTACT_NAME, START_DATE, END_DATE, IS_CURRENT FROM vendor_history
+ORDER BY VENDOR_ID NULLS FIRST, START_DATE, VENDOR_SK
+"""
+
+CURRENT_VENDOR_VERSIONS_SQL = """
+SELECT VENDOR_SK, VENDOR_ID, CONTACT_NAME, START_DATE, END_DATE, IS_CURRENT FROM vendor_history WHERE IS_CURRENT = 1
+"""
+
+EXPIRED_VENDOR_VERSIONS_SQL = """
+SELECT VENDOR_SK, VENDOR_ID, CONTACT_NAME, START_DATE, END_DATE, IS_CURRENT FROM vendor_history WHERE IS_CURRENT = 0
+"""
+
+CITY_CHANGE_PAIRS_SQL = """
+SELECT o.VENDOR_ID, o.VENDOR_NAME, o.VENDOR_SK AS OLD_SK, o.CITY AS OLD_CITY, o.START_DATE AS OLD_START,
+       o.END_DATE AS OLD_END, c.VENDOR_SK AS NEW_SK, c.CITY AS NEW_CITY, c.START_DATE AS NEW_START,
+       c.END_DATE AS NEW_END, c.IS_CURRENT
+FROM vendor_history o JOIN vendor_history c
+  ON o.VENDOR_ID = c.VENDOR_ID AND o.IS_CURRENT = 0 AND c.IS_CURRENT = 1 AND o.CITY <> c.CITY
+ORDER BY o.VENDOR_ID, OLD_END, OLD_SK, NEW_SK
+"""
+
+VERSIONS_PER_VENDOR_SQL = """
+SELECT VENDOR_ID, COUNT(*) AS versions, COUNT(*) FILTER (WHERE IS_CURRENT = 1) AS current_versions,
+       MIN(START_DATE) AS first_start, MAX(START_DATE) AS last_start
+FROM vendor_history WHERE VENDOR_ID IS NOT NULL GROUP BY VENDOR_ID
+"""
+
+AS_OF_SNAPSHOT_SQL = """
+SELECT * FROM vendor_history WHERE START_DATE <= DATE '2023-06-30' AND END_DATE >= DATE '2023-06-30'
+"""
+
+_PAIRS_SQL = """
+WITH p AS (
+  SELECT *, LEAD(VENDOR_SK) OVER w AS n_sk, LEAD(START_DATE) OVER w AS n_start,
+         LEAD(VENDOR_NAME) OVER w AS n_VENDOR_NAME, LEAD(CONTACT_NAME) OVER w AS n_CONTACT_NAME,
+         LEAD(CONTACT_EMAIL) OVER w AS n_CONTACT_EMAIL, LEAD(PHONE) OVER w AS n_PHONE,
+         LEAD(CITY) OVER w AS n_CITY, LEAD(STATE) OVER w AS n_STATE, LEAD(COUNTRY) OVER w AS n_COUNTRY
+  FROM vendor_history WHERE VENDOR_ID IS NOT NULL
+  WINDOW w AS (PARTITION BY VENDOR_ID ORDER BY START_DATE, VENDOR_SK))
+"""
+
+CHANGE_COUNTS_BY_ATTRIBUTE_SQL = _PAIRS_SQL + """
+SELECT column_name, changes FROM (
+  SELECT 'VENDOR_NAME' AS column_name, COUNT(*) FILTER (WHERE VENDOR_NAME IS DISTINCT FROM n_VENDOR_NAME) AS changes FROM p WHERE n_sk IS NOT NULL
+  UNION ALL SELECT 'CONTACT_NAME', COUNT(*) FILTER (WHERE CONTACT_NAME IS DISTINCT FROM n_CONTACT_NAME) FROM p WHERE n_sk IS NOT NULL
+  UNION ALL SELECT 'CONTACT_EMAIL', COUNT(*) FILTER (WHERE CONTACT_EMAIL IS DISTINCT FROM n_CONTACT_EMAIL) FROM p WHERE n_sk IS NOT NULL
+  UNION ALL SELECT 'PHONE', COUNT(*) FILTER (WHERE PHONE IS DISTINCT FROM n_PHONE) FROM p WHERE n_sk IS NOT NULL
+  UNION ALL SELECT 'CITY', COUNT(*) FILTER (WHERE CITY IS DISTINCT FROM n_CITY) FROM p WHERE n_sk IS NOT NULL
+  UNION ALL SELECT 'STATE', COUNT(*) FILTER (WHERE STATE IS DISTINCT FROM n_STATE) FROM p WHERE n_sk IS NOT NULL
+  UNION ALL SELECT 'COUNTRY', COUNT(*) FILTER (WHERE COUNTRY IS DISTINCT FROM n_COUNTRY) FROM p WHERE n_sk IS NOT NULL)
+"""
+
+HISTORY_INTERVAL_GAPS_SQL = _PAIRS_SQL + """
+SELECT VENDOR_ID, VENDOR_SK AS PREV_SK, n_sk AS NEXT_SK, END_DATE AS PREV_END, n_start AS NEXT_START,
+       CASE WHEN n_start > END_DATE + 1 THEN 'gap' ELSE 'overlap' END AS kind
+FROM p WHERE n_sk IS NOT NULL AND n_start <> END_DATE + 1
+"""
+
+VENDOR_CHANGES_PER_DAY_SQL = """
+WITH s AS (SELECT START_DATE AS day, COUNT(*) AS started, COUNT(DISTINCT VENDOR_ID) AS vendors
+           FROM vendor_history GROUP BY START_DATE),
+     c AS (SELECT END_DATE AS day, COUNT(*) AS closed FROM vendor_history
+           WHERE IS_CURRENT = 0 AND END_DATE <> DATE '9999-12-31' GROUP BY END_DATE)
+SELECT COALESCE(s.day, c.day) AS day, COALESCE(started, 0) AS started, COALESCE(closed, 0) AS closed,
+       COALESCE(vendors, 0) AS vendors
+FROM s FULL OUTER JOIN c ON s.day = c.day WHERE COALESCE(s.day, c.day) IS NOT NULL ORDER BY day
+"""
+
+CURRENT_VENDOR_MASTER_SQL = """
+SELECT VENDOR_SK, VENDOR_ID, VENDOR_NAME, CONTACT_NAME, CONTACT_EMAIL, PHONE, CITY, STATE, COUNTRY,
+       CONTRACT_START, CONTRACT_END, TOTAL_ORDERS, PROJECTED_AMOUNT, RATING, START_DATE
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY VENDOR_ID ORDER BY VENDOR_SK DESC) AS rn
+      FROM vendor_history WHERE IS_CURRENT = 1 AND VENDOR_ID IS NOT NULL) WHERE rn = 1
+"""
+
+VENDORS_MISSING_FROM_FEEDS_SQL = """
+SELECT VENDOR_ID, MIN(START_DATE) AS current_since FROM vendor_history
+WHERE IS_CURRENT = 1 AND VENDOR_ID IS NOT NULL
+  AND VENDOR_ID NOT IN (
+    SELECT TRY_CAST(trim(vendor_id) AS INTEGER) FROM vendor_feed_raw
+    WHERE regexp_full_match(vendor_id, ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(vendor_id) AS INTEGER) IS NOT NULL)
+GROUP BY VENDOR_ID
+"""

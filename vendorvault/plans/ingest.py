@@ -78,10 +78,12 @@ def cleansed_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_initial_snapshot(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the raw snapshot as bronze, its rejects apart and the cleansed snapshot as silver."""
+    """Store the raw snapshot as bronze, its rejects apart and the cleansed snapshot as silver.
+
+    Without a warehouse the tables go to a new one under the checkpoint folder.
+    """
     raw = tables.vendor_master_raw(spark, folder)
-    if warehouse is None:
-        return cleanse_snapshot(raw)
+    warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.write("bronze_vendor_snapshot", raw.select("src_file", "src_line", *RAW_COLUMNS))
     bronze = warehouse.read("bronze_vendor_snapshot")
     warehouse.write("quarantine_vendor_snapshot", invalid_snapshot_rows(bronze))
@@ -93,8 +95,7 @@ def ingest_daily_feed(spark: SparkSession, folder: str, warehouse: Warehouse | N
     """Cleanse all loaded feed rows; store them by feed day with rejected rows apart."""
     rows = loaded_feed_rows(spark, folder)
     order = ["loaded_at", "src_line", "feed_file"]
-    if warehouse is None:
-        return cleanse_feed(rows, order)
+    warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.write(
         "quarantine_vendor_feed",
         rows.filter(read_int("vendor_id").isNull()).select("feed_file", "src_line", "FEED_DAY", "vendor_id"),

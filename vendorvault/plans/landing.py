@@ -19,6 +19,7 @@ from vendorvault.operators.joins import bounded_broadcast
 from vendorvault.plans.ingest import cleanse_rows
 from vendorvault.schema import RAW_COLUMNS, VENDOR_COLUMNS
 from vendorvault.sources import tables
+from vendorvault.sources.warehouse import Warehouse
 
 # One CSV field: quoted (doubled quotes inside), unquoted (not starting with a quote), or empty.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
@@ -56,12 +57,17 @@ def headers(lines: DataFrame) -> DataFrame:
     return first.select("file_name", "header", names.alias("_names"))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
     """Every data line with its split fields, its file's header names and a status.
 
     status is ``empty``, ``malformed`` or ``ok``; the header line itself is left out.
+    ``known_headers`` (rows of ``headers``) supplies headers of files whose first
+    line arrived earlier, as in an incremental run.
     """
-    hdr = bounded_broadcast(headers(lines).select(F.col("file_name").alias("_h_file"), "_names"), _HEADER_FILES_LIMIT)
+    found = headers(lines)
+    if known_headers is not None:
+        found = found.unionByName(known_headers.join(found.select("file_name"), "file_name", "left_anti"))
+    hdr = bounded_broadcast(found.select(F.col("file_name").alias("_h_file"), "_names"), _HEADER_FILES_LIMIT)
     body = lines.filter(F.col("line_no") != 1).withColumn("_text", _strip_cr(F.col("line")))
     joined = body.join(hdr, body["file_name"] == hdr["_h_file"], "left").drop("_h_file")
     fields = F.when(F.col("_text").rlike(_WELL_FORMED), _split_fields(F.col("_text")))
@@ -177,16 +183,15 @@ def cleanse_landed(rows: DataFrame) -> DataFrame:
     return latest_per_key(cleansed, ["FEED_DAY", "VENDOR_ID"], order)
 
 
-def ingest_landed_files(spark: SparkSession, folder: str, warehouse=None) -> DataFrame:
+def ingest_landed_files(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Cleanse landed files not yet ingested into one row per vendor and feed day.
 
-    With a warehouse, malformed lines go to a quarantine table, files already in
-    the landed table are skipped, and the table is rewritten as a new version with
-    the earlier rows and the new ones reduced together.
+    Malformed lines go to a quarantine table, files already in the landed table
+    are skipped, and the table is rewritten as a new version with the earlier
+    rows and the new ones reduced together.
     """
     lines = tables.landing_lines(spark, folder)
-    if warehouse is None:
-        return cleanse_landed(landed_rows_with_day(spark, folder)).select("FEED_DAY", *VENDOR_COLUMNS)
+    warehouse = warehouse or Warehouse.scratch(spark)
     if warehouse.exists("silver_vendor_landed"):
         previous = warehouse.read("silver_vendor_landed")
         done = warehouse.read("landed_files_ingested")

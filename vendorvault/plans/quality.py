@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorvault.functions.cleanse import clean_phone, parse_mixed_date, read_double, read_int
+from vendorvault.plans.cleansing import name_standardization
 from vendorvault.plans.ingest import cleanse_snapshot, cleansed_snapshot
 from vendorvault.schema import OPEN_END, RAW_COLUMNS
 from vendorvault.sources import tables
+from vendorvault.sources.warehouse import Warehouse
 
 
 def _stack(row_df: DataFrame, rows: list[list[str]], names: list[str]) -> DataFrame:
@@ -143,8 +145,7 @@ def dq_unclosed_history(spark: SparkSession, folder: str, history: DataFrame | N
 
 
 def dq_name_standardization(spark: SparkSession, folder: str) -> DataFrame:
-    from vendorvault.plans.cleansing import name_standardization
-
+    """Raw names not yet in upper case, beside their standardised form."""
     return name_standardization(spark, folder)
 
 
@@ -247,11 +248,61 @@ def quality_checks(h: DataFrame) -> DataFrame:
     return out.withColumn("passed", F.col("failing") == 0)
 
 
-def quality_suite(spark: SparkSession, folder: str, history: DataFrame | None = None, run_date: dt.date | None = None, warehouse=None) -> DataFrame:
-    """Run the history checks; with a warehouse, store the results with the run date."""
+# Reference SQL (DuckDB dialect) for the checks.
+DQ_ROW_COUNT_SQL = "SELECT COUNT(*) AS TOTAL_ROWS FROM vendor_history"
+
+DQ_DUPLICATE_KEYS_SQL = """
+SELECT vendor_id, COUNT(*) AS count FROM vendor_master_raw GROUP BY vendor_id HAVING COUNT(*) > 1
+ORDER BY vendor_id NULLS FIRST
+"""
+
+DQ_NULL_KEYS_SQL = """
+SELECT COUNT(*) AS total_records, COUNT(VENDOR_ID) AS non_null_vendor_ids, COUNT(*) - COUNT(VENDOR_ID) AS null_count
+FROM vendor_history
+"""
+
+DQ_SINGLE_CURRENT_SQL = """
+SELECT VENDOR_ID, COUNT(*) FILTER (WHERE IS_CURRENT = 1) AS current_rows FROM vendor_history
+WHERE VENDOR_ID IS NOT NULL GROUP BY VENDOR_ID HAVING COUNT(*) FILTER (WHERE IS_CURRENT = 1) <> 1
+"""
+
+DQ_UNCLOSED_HISTORY_SQL = """
+SELECT VENDOR_SK, VENDOR_ID, CITY, END_DATE FROM vendor_history
+WHERE IS_CURRENT = 0 AND END_DATE = DATE '9999-12-31'
+"""
+
+DQ_CONTRACT_VALIDITY_SQL = """
+SELECT VENDOR_SK, VENDOR_ID, CONTRACT_START, CONTRACT_END, CAST(CONTRACT_END - CONTRACT_START AS INTEGER) AS contract_days,
+       CASE WHEN CONTRACT_END > CONTRACT_START THEN 'Valid' ELSE 'Invalid' END AS validity_check
+FROM vendor_history WHERE CONTRACT_START IS NOT NULL AND CONTRACT_END IS NOT NULL
+"""
+
+QUALITY_SUITE_SQL = """
+WITH c AS (
+  SELECT 'duplicate_sk' AS check_name,
+         (SELECT COUNT(*) FROM (SELECT VENDOR_SK FROM vendor_history GROUP BY VENDOR_SK HAVING COUNT(*) > 1)) AS failing
+  UNION ALL SELECT 'null_vendor_id', (SELECT COUNT(*) FROM vendor_history WHERE VENDOR_ID IS NULL)
+  UNION ALL SELECT 'single_current', (SELECT COUNT(*) FROM (SELECT VENDOR_ID FROM vendor_history
+         WHERE VENDOR_ID IS NOT NULL GROUP BY VENDOR_ID HAVING COUNT(*) FILTER (WHERE IS_CURRENT = 1) <> 1))
+  UNION ALL SELECT 'unclosed_history', (SELECT COUNT(*) FROM vendor_history
+         WHERE IS_CURRENT = 0 AND END_DATE = DATE '9999-12-31')
+  UNION ALL SELECT 'invalid_contract', (SELECT COUNT(*) FROM vendor_history
+         WHERE CONTRACT_START IS NOT NULL AND CONTRACT_END IS NOT NULL AND CONTRACT_END <= CONTRACT_START)
+  UNION ALL SELECT 'empty_interval', (SELECT COUNT(*) FROM vendor_history WHERE END_DATE < START_DATE))
+SELECT check_name, CAST(failing AS BIGINT) AS failing, failing = 0 AS passed FROM c
+"""
+
+
+def quality_suite(
+    spark: SparkSession,
+    folder: str,
+    history: DataFrame | None = None,
+    run_date: dt.date | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Run the history checks and store the results with the run date."""
     h = history if history is not None else tables.vendor_history(spark, folder)
-    result = quality_checks(h)
-    if warehouse is not None:
-        stamp = run_date or dt.date.today()
-        warehouse.write("quality_results", result.withColumn("run_date", F.lit(stamp)))
-    return result
+    warehouse = warehouse or Warehouse.scratch(spark)
+    stamp = run_date or dt.date.today()
+    warehouse.write("quality_results", quality_checks(h).withColumn("run_date", F.lit(stamp)))
+    return warehouse.read("quality_results").drop("run_date")

@@ -193,3 +193,94 @@ def gold_vendor_summary(spark: SparkSession, folder: str, history: DataFrame | N
 def gold_location_summary(spark: SparkSession, folder: str, history: DataFrame | None = None) -> DataFrame:
     """Vendors and measures per location over all versions; equals location_performance."""
     return location_summary(_history(spark, folder, history))
+
+
+# Reference SQL (DuckDB dialect) over the stored history, one statement per report.
+# A mean is rounded half up through its shortest decimal text, as Spark does.
+_AVG2 = "CAST(ROUND(CAST(CAST(AVG(RATING) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE)"
+
+KPI_SUMMARY_SQL = f"""
+SELECT COUNT(DISTINCT VENDOR_ID) AS TOTAL_VENDORS,
+       COUNT(DISTINCT CASE WHEN TOTAL_ORDERS > 0 THEN VENDOR_ID END) AS ACTIVE_VENDORS,
+       CAST(SUM(TOTAL_ORDERS) AS BIGINT) AS TOTAL_ORDERS,
+       SUM(PROJECTED_AMOUNT) AS TOTAL_PROJECTED_AMOUNT,
+       {_AVG2} AS AVG_RATING
+FROM vendor_history
+"""
+
+CURRENT_KPI_SUMMARY_SQL = KPI_SUMMARY_SQL.replace("FROM vendor_history", "FROM vendor_history WHERE IS_CURRENT = 1")
+
+ORDER_TREND_SQL = """
+SELECT CONTRACT_START AS DATE, CAST(SUM(TOTAL_ORDERS) AS BIGINT) AS TOTAL_ORDERS,
+       SUM(PROJECTED_AMOUNT) AS TOTAL_PROJECTED_AMOUNT
+FROM vendor_history GROUP BY CONTRACT_START ORDER BY DATE NULLS FIRST
+"""
+
+LOCATION_PERFORMANCE_SQL = f"""
+SELECT CITY, STATE, COUNTRY, COUNT(DISTINCT VENDOR_ID) AS TOTAL_VENDORS,
+       CAST(SUM(TOTAL_ORDERS) AS BIGINT) AS TOTAL_ORDERS, SUM(PROJECTED_AMOUNT) AS TOTAL_PROJECTED_AMOUNT,
+       {_AVG2} AS AVG_RATING
+FROM vendor_history GROUP BY CITY, STATE, COUNTRY
+ORDER BY TOTAL_ORDERS DESC NULLS LAST, CITY NULLS FIRST, STATE NULLS FIRST, COUNTRY NULLS FIRST
+"""
+
+GOLD_LOCATION_SUMMARY_SQL = LOCATION_PERFORMANCE_SQL
+
+TOP_LOCATIONS_SQL = """
+SELECT CITY || ', ' || STATE AS LOCATION, TOTAL_VENDORS FROM (
+  SELECT CITY, STATE, COUNTRY, COUNT(DISTINCT VENDOR_ID) AS TOTAL_VENDORS
+  FROM vendor_history GROUP BY CITY, STATE, COUNTRY
+  ORDER BY TOTAL_VENDORS DESC, CITY NULLS FIRST, STATE NULLS FIRST, COUNTRY NULLS FIRST LIMIT 10)
+"""
+
+TOP_VENDORS_BY_ORDERS_SQL = """
+SELECT VENDOR_ID, VENDOR_NAME, TOTAL_ORDERS, PROJECTED_AMOUNT, RATING, CONTRACT_START, CONTRACT_END,
+       CITY, STATE, COUNTRY
+FROM vendor_history
+ORDER BY TOTAL_ORDERS DESC NULLS LAST, VENDOR_ID NULLS FIRST, START_DATE NULLS FIRST, VENDOR_SK LIMIT 10
+"""
+
+RATING_DISTRIBUTION_SQL = """
+SELECT RATING, COUNT(*) AS NUM_VENDORS FROM vendor_history GROUP BY RATING ORDER BY RATING DESC NULLS LAST
+"""
+
+RATING_HISTOGRAM_SQL = """
+SELECT RATING, COUNT(*) AS cnt FROM vendor_history WHERE RATING IS NOT NULL GROUP BY RATING ORDER BY RATING
+"""
+
+ORDERS_VS_AMOUNT_SQL = """
+SELECT TOTAL_ORDERS, PROJECTED_AMOUNT, VENDOR_ID, VENDOR_NAME FROM vendor_history
+WHERE TOTAL_ORDERS IS NOT NULL AND PROJECTED_AMOUNT IS NOT NULL
+"""
+
+VENDORS_WITHOUT_ORDERS_SQL = """
+SELECT VENDOR_ID, VENDOR_NAME, TOTAL_ORDERS FROM vendor_history WHERE TOTAL_ORDERS IS NULL OR TOTAL_ORDERS = 0
+"""
+
+CITY_AVG_RATING_SQL = f"""
+SELECT CITY, {_AVG2} AS AVG_RATING FROM vendor_history GROUP BY CITY
+ORDER BY AVG_RATING DESC NULLS LAST, CITY NULLS FIRST
+"""
+
+TOP_VENDORS_BY_AMOUNT_SQL = """
+SELECT VENDOR_NAME, SUM(PROJECTED_AMOUNT) AS TOTAL_AMOUNT, CAST(SUM(TOTAL_ORDERS) AS BIGINT) AS TOTAL_ORDERS
+FROM vendor_history WHERE VENDOR_NAME IS NOT NULL GROUP BY VENDOR_NAME
+HAVING SUM(TOTAL_ORDERS) > 0
+ORDER BY TOTAL_AMOUNT DESC NULLS LAST, VENDOR_NAME LIMIT 10
+"""
+
+VENDOR_TREND_SQL = f"""
+SELECT CONTRACT_START AS start_date, COUNT(DISTINCT VENDOR_ID) AS total_vendors,
+       CAST(SUM(TOTAL_ORDERS) AS BIGINT) AS total_orders, {_AVG2} AS avg_rating
+FROM vendor_history WHERE CONTRACT_START IS NOT NULL GROUP BY CONTRACT_START ORDER BY start_date
+"""
+
+VENDOR_PREVIEW_SQL = """
+SELECT * FROM vendor_history ORDER BY VENDOR_ID NULLS FIRST, VENDOR_SK LIMIT 10
+"""
+
+GOLD_VENDOR_SUMMARY_SQL = f"""
+SELECT VENDOR_ID, VENDOR_NAME, CAST(SUM(TOTAL_ORDERS) AS BIGINT) AS TOTAL_ORDERS,
+       SUM(PROJECTED_AMOUNT) AS TOTAL_PROJECTED_AMOUNT, {_AVG2} AS AVG_RATING
+FROM vendor_history GROUP BY VENDOR_ID, VENDOR_NAME
+"""

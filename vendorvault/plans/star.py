@@ -121,9 +121,7 @@ def store_star(warehouse: Warehouse, h: DataFrame) -> dict[str, DataFrame]:
 def build_star_schema(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build (and with a warehouse, store) the star; returns the fact table."""
     h = tables.vendor_history(spark, folder)
-    if warehouse is None:
-        return build_star(h)["fact_vendor"]
-    return store_star(warehouse, h)["fact_vendor"]
+    return store_star(warehouse or Warehouse.scratch(spark), h)["fact_vendor"]
 
 
 def vendor_detail(star: dict[str, DataFrame]) -> DataFrame:
@@ -151,9 +149,53 @@ def store_gold(warehouse: Warehouse, star: dict[str, DataFrame]) -> DataFrame:
     return detail
 
 
+# Reference SQL (DuckDB dialect): global numbering written the plain way.
+VENDOR_DIMENSION_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY VENDOR_ID NULLS FIRST, VENDOR_SK) AS BIGINT) AS VENDOR_SK,
+       VENDOR_ID, VENDOR_NAME, CONTACT_NAME, CONTACT_EMAIL, PHONE
+FROM vendor_history
+"""
+
+LOCATION_DIMENSION_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY CITY NULLS FIRST, STATE NULLS FIRST, COUNTRY NULLS FIRST, VENDOR_SK) AS BIGINT)
+         AS LOCATION_SK, CITY, STATE, COUNTRY
+FROM vendor_history
+"""
+
+CONTRACT_DATE_DIMENSION_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY CONTRACT_START NULLS FIRST, CONTRACT_END NULLS FIRST, VENDOR_SK) AS BIGINT)
+         AS DATE_SK, CONTRACT_START, CONTRACT_END
+FROM vendor_history
+"""
+
+DISTINCT_LOCATION_DIMENSION_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY CITY NULLS FIRST, STATE NULLS FIRST, COUNTRY NULLS FIRST) AS BIGINT)
+         AS LOCATION_SK, CITY, STATE, COUNTRY
+FROM (SELECT DISTINCT CITY, STATE, COUNTRY FROM vendor_history)
+"""
+
+BUILD_STAR_SCHEMA_SQL = """
+WITH h AS (SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY VENDOR_ID NULLS FIRST, VENDOR_SK) AS BIGINT) AS FACT_SK,
+                  CAST(ROW_NUMBER() OVER (ORDER BY CITY NULLS FIRST, STATE NULLS FIRST, COUNTRY NULLS FIRST, VENDOR_SK) AS BIGINT) AS L_SK,
+                  CAST(ROW_NUMBER() OVER (ORDER BY CONTRACT_START NULLS FIRST, CONTRACT_END NULLS FIRST, VENDOR_SK) AS BIGINT) AS D_SK
+           FROM vendor_history)
+SELECT FACT_SK, FACT_SK AS VENDOR_SK,
+       MIN(L_SK) OVER (PARTITION BY CITY, STATE, COUNTRY) AS LOCATION_SK,
+       MIN(D_SK) OVER (PARTITION BY CONTRACT_START, CONTRACT_END) AS DATE_SK,
+       VENDOR_ID, TOTAL_ORDERS, PROJECTED_AMOUNT, RATING
+FROM h
+"""
+
+BUILD_GOLD_MARTS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY VENDOR_ID NULLS FIRST, VENDOR_SK) AS BIGINT) AS FACT_SK,
+       VENDOR_ID, VENDOR_NAME, CONTACT_NAME, CONTACT_EMAIL, PHONE, CITY, STATE, COUNTRY,
+       CONTRACT_START, CONTRACT_END, TOTAL_ORDERS, PROJECTED_AMOUNT, RATING
+FROM vendor_history
+"""
+
+
 def build_gold_marts(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the star from the history, then the marts; returns the vendor detail mart."""
     h = tables.vendor_history(spark, folder)
-    if warehouse is None:
-        return vendor_detail(build_star(h))
+    warehouse = warehouse or Warehouse.scratch(spark)
     return store_gold(warehouse, store_star(warehouse, h))

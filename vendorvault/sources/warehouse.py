@@ -24,6 +24,13 @@ class Warehouse:
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
+        """A new warehouse under the session's shared checkpoint folder."""
+        from vendorvault.session import scratch_path
+
+        return cls(spark, scratch_path(spark, name))
+
     def _table_dir(self, table: str) -> str:
         return os.path.join(self.root, table)
 
