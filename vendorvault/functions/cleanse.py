@@ -9,15 +9,16 @@ Anchors use ``\\z`` because Java's ``$`` also matches before a final line break.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendorvault.schema import RAW_COLUMNS
+
 # Integer rule: optional sign and ASCII digits, spaces around allowed.
 _INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # Decimal rule: sign, digits with at most one point and at least one digit, optional exponent.
 _DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _PHONE_TEXT = r"^[0-9]{10,}\z"
-_THREE_NUMBERS = r"^([0-9]+)/([0-9]+)/([0-9]+)\z"
 _ISO_PREFIX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T][\s\S]*)?\z"
 
 
@@ -63,13 +64,15 @@ def upper_name(c: Column | str) -> Column:
     return F.upper(_col(c))
 
 
-def _date_parts(c: Column) -> tuple[Column, Column, Column, Column]:
-    cleaned = F.translate(F.regexp_replace(c, r"[^0-9/\-]", ""), "-", "/")
-    ok = cleaned.rlike(_THREE_NUMBERS)
-    a = F.regexp_extract(cleaned, _THREE_NUMBERS, 1)
-    b = F.regexp_extract(cleaned, _THREE_NUMBERS, 2)
-    d = F.regexp_extract(cleaned, _THREE_NUMBERS, 3)
-    return ok, a, b, d
+def mixed_date_parts(c: Column | str) -> Column:
+    """The date text reduced to digits and ``/`` (``-`` written as ``/``), split at ``/``.
+
+    Compute this once per value in its own projection and pass the result to
+    ``date_from_parts`` / ``layout_from_parts``; the regular expression then runs
+    once per value instead of once per layout test.
+    """
+    cleaned = F.translate(F.regexp_replace(_col(c), r"[^0-9/\-]", ""), "-", "/")
+    return F.split(cleaned, "/", -1)
 
 
 def _real_date(year: Column, month: Column, day: Column) -> Column:
@@ -78,32 +81,56 @@ def _real_date(year: Column, month: Column, day: Column) -> Column:
     return F.when(fits, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
-def _layout_candidates(c: Column) -> list[tuple[str, Column]]:
-    ok, a, b, d = _date_parts(c)
-    return [
-        ("ymd", F.when(ok, _real_date(a, b, d))),
-        ("mdy", F.when(ok, _real_date(d, a, b))),
-        ("dmy", F.when(ok, _real_date(d, b, a))),
+def _layout_candidates(parts: Column) -> tuple[Column, list[tuple[str, Column]]]:
+    a, b, d = (F.get(parts, i) for i in range(3))
+    three = (F.size(parts) == 3) & (F.length(a) > 0) & (F.length(b) > 0) & (F.length(d) > 0)
+    return three, [
+        ("ymd", _real_date(a, b, d)),
+        ("mdy", _real_date(d, a, b)),
+        ("dmy", _real_date(d, b, a)),
     ]
 
 
+def date_from_parts(parts: Column | str) -> Column:
+    """Year/month/day, then month/day/year, then day/month/year: the first real date wins."""
+    three, candidates = _layout_candidates(_col(parts))
+    return F.when(three, F.coalesce(*[cand for _, cand in candidates]))
+
+
+def layout_from_parts(original: Column | str, parts: Column | str) -> Column:
+    """Which layout the date rule reads a value with: missing, ymd, mdy, dmy or unreadable."""
+    three, candidates = _layout_candidates(_col(parts))
+    expr = F.when(_col(original).isNull(), F.lit("missing"))
+    for name, cand in candidates:
+        expr = expr.when(three & cand.isNotNull(), F.lit(name))
+    return expr.otherwise(F.lit("unreadable"))
+
+
+def with_mixed_dates(df: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Add one date column per ``{output: raw text column}`` by the mixed-layout date rule.
+
+    The cleaned parts are computed in a projection of their own, which the
+    optimizer keeps separate because they are expensive and used several times.
+    """
+    staged = df.withColumns({f"_parts_{out}": mixed_date_parts(src) for out, src in targets.items()})
+    dated = staged.withColumns({out: date_from_parts(F.col(f"_parts_{out}")) for out in targets})
+    return dated.drop(*[f"_parts_{out}" for out in targets])
+
+
 def parse_mixed_date(c: Column | str) -> Column:
-    """Mixed-layout date text to a date.
+    """Mixed-layout date text to a date, as one expression.
 
     Keep only digits, ``/`` and ``-``; write ``-`` as ``/``; require three numbers;
     try year/month/day, month/day/year and day/month/year in that order. The first
-    real calendar date wins, else NULL.
+    real calendar date wins, else NULL. For whole columns prefer ``with_mixed_dates``,
+    which cleans each value once.
     """
-    return F.coalesce(*[cand for _, cand in _layout_candidates(_col(c))])
+    return date_from_parts(mixed_date_parts(c))
 
 
 def date_layout(c: Column | str) -> Column:
-    """Which layout ``parse_mixed_date`` reads a value with: missing, ymd, mdy, dmy or unreadable."""
-    c = _col(c)
-    expr = F.when(c.isNull(), F.lit("missing"))
-    for name, cand in _layout_candidates(c):
-        expr = expr.when(cand.isNotNull(), F.lit(name))
-    return expr.otherwise(F.lit("unreadable"))
+    """Which layout ``parse_mixed_date`` reads a value with, as one expression."""
+    return layout_from_parts(c, mixed_date_parts(c))
 
 
 def cast_iso_date(c: Column | str) -> Column:
@@ -120,27 +147,31 @@ def cast_iso_date(c: Column | str) -> Column:
     return F.when(ok, _real_date(year, month, day))
 
 
-def cleansed_vendor_columns(prefix: str = "") -> list[Column]:
-    """The 13 cleansed vendor columns, upper-case names, from raw text columns.
+def cleanse_vendor_rows(raw: DataFrame, carry: list[str]) -> DataFrame:
+    """The 13 cleansed vendor columns, upper-case names, from the raw text columns.
 
-    ``prefix`` qualifies the raw column names, e.g. ``"r."`` for an aliased frame.
+    The ``carry`` columns are kept in front. Contract dates go through a separate
+    projection of cleaned date parts, so each raw date is cleaned once.
     """
-
-    def raw(name: str) -> Column:
-        return F.col(prefix + name)
-
-    return [
-        read_int(raw("vendor_id")).alias("VENDOR_ID"),
-        upper_name(raw("vendor_name")).alias("VENDOR_NAME"),
-        raw("contact_name").alias("CONTACT_NAME"),
-        repair_email(raw("contact_email")).alias("CONTACT_EMAIL"),
-        clean_phone(raw("phone")).alias("PHONE"),
-        raw("city").alias("CITY"),
-        raw("state").alias("STATE"),
-        raw("country").alias("COUNTRY"),
-        parse_mixed_date(raw("contract_start")).alias("CONTRACT_START"),
-        parse_mixed_date(raw("contract_end")).alias("CONTRACT_END"),
-        read_int(raw("total_orders")).alias("TOTAL_ORDERS"),
-        read_double(raw("projected_amount")).alias("PROJECTED_AMOUNT"),
-        read_double(raw("rating")).alias("RATING"),
-    ]
+    staged = raw.select(
+        *[F.col(c) for c in carry],
+        *[F.col(c) for c in RAW_COLUMNS if c not in carry],
+        mixed_date_parts("contract_start").alias("_start_parts"),
+        mixed_date_parts("contract_end").alias("_end_parts"),
+    )
+    return staged.select(
+        *[F.col(c) for c in carry],
+        read_int("vendor_id").alias("VENDOR_ID"),
+        upper_name("vendor_name").alias("VENDOR_NAME"),
+        F.col("contact_name").alias("CONTACT_NAME"),
+        repair_email("contact_email").alias("CONTACT_EMAIL"),
+        clean_phone("phone").alias("PHONE"),
+        F.col("city").alias("CITY"),
+        F.col("state").alias("STATE"),
+        F.col("country").alias("COUNTRY"),
+        date_from_parts("_start_parts").alias("CONTRACT_START"),
+        date_from_parts("_end_parts").alias("CONTRACT_END"),
+        read_int("total_orders").alias("TOTAL_ORDERS"),
+        read_double("projected_amount").alias("PROJECTED_AMOUNT"),
+        read_double("rating").alias("RATING"),
+    )

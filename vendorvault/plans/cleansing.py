@@ -13,12 +13,12 @@ from vendorvault.functions.cleanse import (
     cast_iso_date,
     clean_phone,
     normalize_email,
-    parse_mixed_date,
     phone_digits,
     read_double,
     read_int,
     repair_email,
     upper_name,
+    with_mixed_dates,
 )
 from vendorvault.operators.dedup import latest_per_key
 from vendorvault.plans.ingest import invalid_snapshot_rows
@@ -43,14 +43,8 @@ def uppercase_vendor_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_contract_dates(spark: SparkSession, folder: str) -> DataFrame:
-    raw = tables.vendor_master_raw(spark, folder)
-    return raw.select(
-        *_KEY,
-        "contract_start",
-        "contract_end",
-        parse_mixed_date("contract_start").alias("start_date"),
-        parse_mixed_date("contract_end").alias("end_date"),
-    )
+    raw = tables.vendor_master_raw(spark, folder).select(*_KEY, "contract_start", "contract_end")
+    return with_mixed_dates(raw, {"start_date": "contract_start", "end_date": "contract_end"})
 
 
 def cast_contract_dates(spark: SparkSession, folder: str) -> DataFrame:

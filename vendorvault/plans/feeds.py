@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorvault.functions.cleanse import date_layout, read_int
+from vendorvault.functions.cleanse import layout_from_parts, mixed_date_parts, read_int
 from vendorvault.operators.joins import bounded_broadcast
 from vendorvault.plans.ingest import cleanse_rows, loaded_feed_rows
 from vendorvault.schema import TRACKED_COLUMNS
@@ -14,8 +14,8 @@ from vendorvault.sources import tables
 
 def date_layout_census(spark: SparkSession, folder: str) -> DataFrame:
     """How many feed rows had their contract start read with each date layout."""
-    feed = tables.vendor_feed_raw(spark, folder)
-    return feed.groupBy(date_layout("contract_start").alias("layout")).agg(F.count(F.lit(1)).alias("rows"))
+    feed = tables.vendor_feed_raw(spark, folder).select("contract_start", mixed_date_parts("contract_start").alias("_p"))
+    return feed.groupBy(layout_from_parts("contract_start", "_p").alias("layout")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def feed_day_conflicts(spark: SparkSession, folder: str) -> DataFrame:

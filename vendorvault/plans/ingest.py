@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorvault.functions.cleanse import cleansed_vendor_columns, read_int
+from vendorvault.functions.cleanse import cleanse_vendor_rows, read_int
 from vendorvault.operators.dedup import latest_per_key
 from vendorvault.operators.joins import bounded_broadcast
 from vendorvault.schema import RAW_COLUMNS, VENDOR_COLUMNS
@@ -21,7 +21,7 @@ _FILE_DAY = r"_([0-9]{8})_"
 
 def cleanse_rows(raw: DataFrame, carry: list[str]) -> DataFrame:
     """Cleanse every raw row column by column, keeping the ``carry`` columns in front."""
-    return raw.select(*[F.col(c) for c in carry], *cleansed_vendor_columns())
+    return cleanse_vendor_rows(raw, carry)
 
 
 def invalid_snapshot_rows(raw: DataFrame) -> DataFrame:
