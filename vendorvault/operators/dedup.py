@@ -1,16 +1,17 @@
 """Keep one row per key, chosen by an explicit order.
 
-The survivor is picked with ``max_by`` over a struct of the ordering columns.
-That is an ordinary aggregate, so Spark combines rows map-side before the
-shuffle: a hot key (one aggregator account sending a tenth of all rows) shrinks
-to one row per map task instead of landing whole on one reducer.
+The survivor is the first row of ``row_number()`` over the key, ordered by the
+given columns descending, filtered to rank 1. Spark plans that as a
+``WindowGroupLimit`` on each map task before the shuffle, so a hot key (one
+aggregator account sending a tenth of all rows) shrinks to one row per task
+instead of landing whole on one reducer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,11 +22,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     ordering column must be copies, so which of them survives does not matter.
     Output columns are those of ``df`` in their original order.
     """
-    keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
-    picked = (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*[F.col(c) for c in order])).alias("_row"))
-        .select(*keys, *[F.col("_row")[c].alias(c) for c in payload])
-    )
-    return picked.select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    ranked = df.withColumn("_rank", F.row_number().over(w))
+    return ranked.filter(F.col("_rank") == 1).select(*df.columns)
