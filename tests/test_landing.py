@@ -161,3 +161,31 @@ def test_infer_types_matches_definition(spark, small_dir):
         assert got[c]["ordinal_position"] == pos
         assert got[c]["inferred_type"] == kind
         assert got[c]["non_null_values"] == len(values)
+
+
+def test_csv_reader_matches_line_parser(spark, tmp_path):
+    # Made-up vendor file: quoted commas, doubled quotes, empty and quoted-empty fields, CRLF endings.
+    from vendorvault.sources.csv_files import read_csv_inferred, read_vendor_csv
+
+    body = [
+        '1,"Acme, Inc",Ann,a[at]x.com,5551234567,Austin,TX,USA,2023/01/05,2024-01-05,10,100.5,4.5',
+        '2,"Bolt ""Two""",,"",555-123-4567,Boston,MA,USA,01/31/2023,,0,,3',
+        "3,Core,Cy,c@x.com,,Denver,CO,USA,31/01/2023,2023-13-01,,7,",
+    ]
+    header = ",".join(RAW_COLUMNS)
+    path = tmp_path / "vendor_20240101_a.csv"
+    path.write_bytes(("\r\n".join([header, *body]) + "\r\n").encode())
+    got = read_vendor_csv(spark, str(tmp_path)).collect()
+    want = [("vendor_20240101_a.csv", *[v or None for v in parse_line(line)]) for line in body]
+    assert as_multiset(got) == as_multiset(want)
+    inferred = dict(read_csv_inferred(spark, str(tmp_path)).dtypes)
+    assert inferred["vendor_id"] == "int" and inferred["vendor_name"] == "string"
+
+
+def test_csv_reader_rejects_drifted_header(spark, tmp_path):
+    from vendorvault.sources.csv_files import read_vendor_csv
+
+    names = RAW_COLUMNS[1:] + RAW_COLUMNS[:1]
+    (tmp_path / "drifted.csv").write_text(",".join(names) + "\n" + ",".join(["x"] * len(names)) + "\n")
+    with pytest.raises(Exception):
+        read_vendor_csv(spark, str(tmp_path)).collect()
