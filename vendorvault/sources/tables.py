@@ -9,7 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open table ``name`` stored under ``folder`` as ``name.parquet``."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    return spread_small_scan(spark.read.parquet(os.path.join(folder, f"{name}.parquet")))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session has task slots.
+
+    A table stored as one file with one row group is read by a single task, and
+    every per-row rule before the first shuffle would then run on one core. Such a
+    scan is dealt round-robin over the default parallelism. A large table already
+    has at least that many splits and is returned as it is, with no extra exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def vendor_master_raw(spark: SparkSession, folder: str) -> DataFrame:
