@@ -108,3 +108,36 @@ def test_rating_quantiles_within_rank_error(spark, folder_name):
             assert ranks, (country, col)
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1 + 1e-9
             assert not math.isnan(got[country][col])
+
+
+def test_jaccard_self_join_with_copies_matches_brute_force(spark):
+    from vendorvault.operators.similarity import jaccard_self_join
+
+    # Made-up items: a block where many items share one token set, an item with
+    # two sets in one block, an item whose own two sets are alike, and a second block.
+    rows = [("b1", i, ["aaa", "bbb", "ccc", "ddd", "eee"]) for i in range(1, 41)]
+    rows += [
+        ("b1", 50, ["aaa", "bbb", "ccc", "ddd", "eee", "fff"]),
+        ("b1", 50, ["xxx", "yyy"]),
+        ("b1", 51, ["xxx", "yyy"]),
+        ("b1", 52, ["qqq", "rrr", "sss", "ttt", "uuu"]),
+        ("b1", 52, ["qqq", "rrr", "sss", "ttt", "uuu", "vvv"]),
+        ("b1", 3, ["zzz"]),
+        ("b2", 1, ["aaa", "bbb", "ccc", "ddd", "eee"]),
+        ("b2", 60, ["aaa", "bbb", "ccc", "ddd", "eee"]),
+        ("b2", 61, ["aaa", "bbb", "ccc", "ddd"]),
+    ]
+    df = spark.createDataFrame(rows, "blk string, item int, toks array<string>")
+    got = {(r["item_a"], r["item_b"]): r["similarity"] for r in jaccard_self_join(df, ["blk"], "item", "toks", 0.8).collect()}
+    sets = defaultdict(lambda: defaultdict(set))
+    for blk, item, toks in rows:
+        sets[blk][item].add(frozenset(toks))
+    want = {}
+    for items in sets.values():
+        for a, b in combinations(sorted(items), 2):
+            best = max(len(x & y) / len(x | y) for x in items[a] for y in items[b])
+            if best >= 0.8:
+                want[(a, b)] = max(best, want.get((a, b), 0))
+    assert set(got) == set(want)
+    for k, v in got.items():
+        assert abs(v - want[k]) < 1e-9

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from vendorvault.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(
+    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None
+) -> DataFrame:
     """Label every node that has an edge with the smallest node id of its component.
 
     ``edges`` holds undirected edges between orderable node ids. Returns
-    ``node, label``.
+    ``node, label``. Rounds continue until no label changes; a ``max_rounds``
+    that is reached first raises instead of returning unfinished labels.
     """
     checkpoint_dir(edges.sparkSession)
     both = (
@@ -34,7 +37,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         F.col("a").alias("node"), "label"
     )
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+        rounds += 1
         neighbour = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy("a").agg(
             F.min("nl").alias("nl")
         )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendorvault.operators.joins import bounded_broadcast
@@ -27,6 +27,10 @@ def jaccard_self_join(items: DataFrame, block: list[str], item: str, tokens: str
     distinct tokens; an item may have several rows (several token sets), and a
     pair then scores with its best combination. Returns ``item_a < item_b`` with
     their ``similarity``, one row per pair.
+
+    Copies (one token set in one block, held by many items) are searched once:
+    the candidate join and the exact check run over distinct sets, and only the
+    final pairs are expanded back to the items that hold each set.
     """
     sized = (
         items.select(*block, item, tokens)
@@ -34,10 +38,37 @@ def jaccard_self_join(items: DataFrame, block: list[str], item: str, tokens: str
         .withColumn("_size", F.size(tokens))
         .filter(F.col("_size") > 0)
     )
-    exploded = sized.select(*block, item, tokens, "_size", F.explode(tokens).alias("_tok"))
+    # a set is named by its smallest holder and, should that item hold several sets
+    # of the block, by the set's rank among them
+    reps = sized.groupBy(*block, tokens).agg(F.min(item).alias("_min"))
+    reps = reps.withColumn(
+        "_set", F.struct("_min", F.dense_rank().over(Window.partitionBy(*block, "_min").orderBy(tokens)).alias("_r"))
+    )
+    members = sized.join(reps.select(*block, tokens, "_set"), [*block, tokens])
+    sets = reps.select(*block, "_set", tokens, F.size(tokens).alias("_size"))
+    set_pairs = _similar_sets(sets, block, "_set", tokens, threshold)
+
+    holders_a = members.select(*[F.col(c).alias(f"_ha_{c}") for c in block], F.col("_set").alias("_set_a"), F.col(item).alias("_ia"))
+    holders_b = members.select(*[F.col(c).alias(f"_hb_{c}") for c in block], F.col("_set").alias("_set_b"), F.col(item).alias("_ib"))
+    with_a = set_pairs.join(holders_a, (set_pairs["_set_a"] == holders_a["_set_a"]) & _all_eq(set_pairs, holders_a, block, "_ha_"))
+    across = with_a.join(
+        holders_b, (with_a["_set_b"] == holders_b["_set_b"]) & _all_eq(with_a, holders_b, block, "_hb_")
+    ).select(F.least("_ia", "_ib").alias("item_a"), F.greatest("_ia", "_ib").alias("item_b"), "similarity")
+    copy_a = members.select(*block, "_set", F.col(item).alias("item_a"))
+    copy_b = members.select(*block, "_set", F.col(item).alias("item_b"))
+    within = copy_a.join(copy_b, [*block, "_set"]).filter(F.col("item_a") < F.col("item_b")).select(
+        "item_a", "item_b", F.lit(1.0).alias("similarity")
+    )
+    pairs = across.unionByName(within).filter(F.col("item_a") != F.col("item_b"))
+    return pairs.groupBy("item_a", "item_b").agg(F.max("similarity").alias("similarity"))
+
+
+def _similar_sets(sets: DataFrame, block: list[str], item: str, tokens: str, threshold: float) -> DataFrame:
+    """``_set_a < _set_b`` pairs of distinct sets in one block with Jaccard >= ``threshold``."""
+    exploded = sets.select(*block, item, tokens, "_size", F.explode(tokens).alias("_tok"))
     freq = bounded_broadcast(exploded.groupBy("_tok").agg(F.count(F.lit(1)).alias("_freq")), _TOKEN_LOOKUP_ROWS)
     ranked = exploded.join(freq, "_tok")
-    # prefix length per item: size - ceil(t * size) + 1, computed with a tiny epsilon against float error
+    # prefix length per set: size - ceil(t * size) + 1, computed with a tiny epsilon against float error
     eps = 1e-9
     prefix_len = F.col("_size") - F.ceil(F.col("_size") * F.lit(threshold) - F.lit(eps)) + 1
     ordered = ranked.groupBy(*block, item, tokens, "_size").agg(
@@ -54,17 +85,18 @@ def jaccard_self_join(items: DataFrame, block: list[str], item: str, tokens: str
     for c in block:
         cond = cond & (a[c] == b[f"_b_{c}"])
     candidates = a.join(b, cond).select(*block, "_a", "_b").distinct()
-    sets_a = sized.select(*[F.col(c).alias(f"_sa_{c}") for c in block], F.col(item).alias("_sa"), F.col(tokens).alias("_ta"))
-    sets_b = sized.select(*[F.col(c).alias(f"_sb_{c}") for c in block], F.col(item).alias("_sb"), F.col(tokens).alias("_tb"))
+    sets_a = sets.select(*[F.col(c).alias(f"_sa_{c}") for c in block], F.col(item).alias("_sa"), F.col(tokens).alias("_ta"))
+    sets_b = sets.select(*[F.col(c).alias(f"_sb_{c}") for c in block], F.col(item).alias("_sb"), F.col(tokens).alias("_tb"))
     with_a = candidates.join(
         sets_a, (candidates["_a"] == sets_a["_sa"]) & _all_eq(candidates, sets_a, block, "_sa_")
     )
     with_b = with_a.join(sets_b, (with_a["_b"] == sets_b["_sb"]) & _all_eq(with_a, sets_b, block, "_sb_"))
     inter = F.size(F.array_intersect("_ta", "_tb"))
     union = F.size(F.array_union("_ta", "_tb"))
-    scored = with_b.select(*block, F.col("_a").alias("item_a"), F.col("_b").alias("item_b"), (inter / union).alias("similarity"))
-    qualifying = scored.filter(F.col("similarity") >= F.lit(threshold) - F.lit(eps))
-    return qualifying.groupBy("item_a", "item_b").agg(F.max("similarity").alias("similarity"))
+    scored = with_b.select(
+        *block, F.col("_a").alias("_set_a"), F.col("_b").alias("_set_b"), (inter / union).alias("similarity")
+    )
+    return scored.filter(F.col("similarity") >= F.lit(threshold) - F.lit(eps))
 
 
 def _all_eq(left: DataFrame, right: DataFrame, block: list[str], prefix: str):

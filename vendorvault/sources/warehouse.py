@@ -70,6 +70,9 @@ class Warehouse:
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Store ``df`` as the next version of ``table`` and return its number.
 
+        A partitioned table is rebalanced on its partition columns first, so the
+        number of files per folder follows the folder's size, not the task count.
+
         Folders of versions that never committed are skipped, not reused, so a
         half-written folder from a lost job never mixes with new files.
         """
@@ -82,6 +85,10 @@ class Warehouse:
                 if m:
                     taken.append(int(m.group(1)))
         version = max(taken) + 1
+        if partition_by:
+            # each task writes only a few partition folders: adaptive execution merges
+            # small folders' rows into one task and splits a hot folder over several
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
