@@ -27,11 +27,10 @@ def current_rows(spark, folder):
     return [r.asDict() for r in h.collect()]
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "odd"])
-def test_near_duplicates_match_all_pairs(spark, folder_name):
-    folder = data_dir(folder_name)
+def brute_pairs(rows) -> dict:
+    """Every qualifying pair of current vendors by comparing all pairs within a location."""
     blocks = defaultdict(lambda: defaultdict(list))
-    for r in current_rows(spark, folder):
+    for r in rows:
         if None in (r["VENDOR_NAME"], r["CITY"], r["STATE"], r["COUNTRY"]):
             continue
         blocks[(r["CITY"], r["STATE"], r["COUNTRY"])][r["VENDOR_ID"]].append(grams(r["VENDOR_NAME"]))
@@ -41,16 +40,11 @@ def test_near_duplicates_match_all_pairs(spark, folder_name):
             best = max(len(x & y) / len(x | y) for x in vendors[a] for y in vendors[b])
             if best >= 0.8:
                 want[(a, b)] = max(best, want.get((a, b), 0))
-    got = {(r["vendor_a"], r["vendor_b"]): r["similarity"] for r in matching.near_duplicate_vendors(spark, folder).collect()}
-    assert set(got) == set(want)
-    for k, v in got.items():
-        assert abs(v - want[k]) < 1e-9
+    return want
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-def test_identity_clusters_match_union_find(spark, folder_name):
-    folder = data_dir(folder_name)
-    rows = current_rows(spark, folder)
+def brute_clusters(rows) -> dict:
+    """vendor -> (smallest member, size) of its shared-contact component, by union-find."""
     parent = {}
 
     def find(x):
@@ -71,11 +65,53 @@ def test_identity_clusters_match_union_find(spark, folder_name):
     clusters = defaultdict(set)
     for v in list(parent):
         clusters[find(v)].add(v)
-    want = {v: (min(c), len(c)) for c in clusters.values() if len(c) > 1 for v in c}
+    return {v: (min(c), len(c)) for c in clusters.values() if len(c) > 1 for v in c}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "odd"])
+def test_near_duplicates_match_all_pairs(spark, folder_name):
+    folder = data_dir(folder_name)
+    want = brute_pairs(current_rows(spark, folder))
+    got = {(r["vendor_a"], r["vendor_b"]): r["similarity"] for r in matching.near_duplicate_vendors(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, v in got.items():
+        assert abs(v - want[k]) < 1e-9
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_identity_clusters_match_union_find(spark, folder_name):
+    folder = data_dir(folder_name)
+    want = brute_clusters(current_rows(spark, folder))
     got = {r["VENDOR_ID"]: (r["cluster_id"], r["cluster_size"]) for r in matching.vendor_identity_clusters(spark, folder).collect()}
     assert got == want
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_merge_candidates_match_brute_force(spark, folder_name):
+    folder = data_dir(folder_name)
+    rows = current_rows(spark, folder)
+    pairs = brute_pairs(rows)
+    clusters = brute_clusters(rows)
+    values = defaultdict(lambda: defaultdict(set))
+    for r in rows:
+        for col in ["PHONE", "CONTACT_EMAIL"]:
+            if r[col] is not None:
+                values[col][r["VENDOR_ID"]].add(r[col])
+    want = {}
+    for (a, b), sim in pairs.items():
+        phone = bool(values["PHONE"][a] & values["PHONE"][b])
+        email = bool(values["CONTACT_EMAIL"][a] & values["CONTACT_EMAIL"][b])
+        same = a in clusters and b in clusters and clusters[a][0] == clusters[b][0]
+        want[(a, b)] = (round(sim, 9), phone, email, same, 1 + phone + email + same)
+    got = {
+        (r["vendor_a"], r["vendor_b"]): (
+            round(r["name_similarity"], 9), r["shared_phone"], r["shared_email"], r["same_identity_cluster"], r["evidence"]
+        )
+        for r in matching.vendor_merge_candidates(spark, folder).collect()
+    }
+    assert got == want
+
+
 def test_approx_distinct_within_bound(spark):
     folder = data_dir("sf0.01")
     rows = loaded_feed_rows(spark, folder).select("FEED_DAY", read_int("vendor_id").alias("v")).collect()

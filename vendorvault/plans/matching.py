@@ -21,11 +21,17 @@ def name_grams(name) -> F.Column:
 
 def near_duplicate_vendors(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of current vendors in one location whose name grams have Jaccard >= ``threshold``."""
-    h = tables.vendor_history(spark, folder)
-    current = h.filter(
-        (F.col("IS_CURRENT") == 1)
-        & F.col("VENDOR_ID").isNotNull()
-        & F.col("VENDOR_NAME").isNotNull()
+    return near_duplicate_pairs(_current(tables.vendor_history(spark, folder)), threshold)
+
+
+def _current(h: DataFrame) -> DataFrame:
+    return h.filter((F.col("IS_CURRENT") == 1) & F.col("VENDOR_ID").isNotNull())
+
+
+def near_duplicate_pairs(current: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``vendor_a < vendor_b, similarity`` over current rows with a name and a full location."""
+    current = current.filter(
+        F.col("VENDOR_NAME").isNotNull()
         & F.col("CITY").isNotNull()
         & F.col("STATE").isNotNull()
         & F.col("COUNTRY").isNotNull()
@@ -55,11 +61,57 @@ def contact_links(current: DataFrame, columns: list[str]) -> DataFrame:
 
 def vendor_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Current vendors linked by a shared phone or e-mail, directly or through others."""
-    h = tables.vendor_history(spark, folder)
-    current = h.filter((F.col("IS_CURRENT") == 1) & F.col("VENDOR_ID").isNotNull())
+    return identity_clusters(_current(tables.vendor_history(spark, folder)))
+
+
+def identity_clusters(current: DataFrame) -> DataFrame:
+    """``VENDOR_ID, cluster_id, cluster_size`` for current vendors sharing contacts."""
     edges = contact_links(current, ["PHONE", "CONTACT_EMAIL"])
     labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("VENDOR_ID"), F.col("label").cast("int").alias("cluster_id"), "cluster_size"
     )
+
+
+def _shares(pairs: DataFrame, current: DataFrame, column: str) -> DataFrame:
+    """The pairs whose two vendors have a current row with the same non-NULL ``column``."""
+    values = current.filter(F.col(column).isNotNull()).select("VENDOR_ID", F.col(column).alias("_v")).distinct()
+    a = values.select(F.col("VENDOR_ID").alias("vendor_a"), "_v")
+    b = values.select(F.col("VENDOR_ID").alias("vendor_b"), "_v")
+    return pairs.select("vendor_a", "vendor_b").join(a, "vendor_a").join(b, ["vendor_b", "_v"], "left_semi").select(
+        "vendor_a", "vendor_b", F.lit(True).alias(f"_{column}")
+    ).distinct()
+
+
+def vendor_merge_candidates(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Near-duplicate vendor pairs with the contact evidence that they are one supplier.
+
+    Each pair of similar names in one location is checked for a shared phone, a
+    shared e-mail and membership of one identity cluster (linked by contacts,
+    possibly through other vendors); ``evidence`` counts the signals, the name
+    included, so a data steward can work through the strongest candidates first.
+    """
+    current = _current(tables.vendor_history(spark, folder))
+    pairs = near_duplicate_pairs(current, threshold)
+    clusters = identity_clusters(current).select("VENDOR_ID", "cluster_id")
+    ca = clusters.select(F.col("VENDOR_ID").alias("vendor_a"), F.col("cluster_id").alias("_ca"))
+    cb = clusters.select(F.col("VENDOR_ID").alias("vendor_b"), F.col("cluster_id").alias("_cb"))
+    flagged = (
+        pairs.join(_shares(pairs, current, "PHONE"), ["vendor_a", "vendor_b"], "left")
+        .join(_shares(pairs, current, "CONTACT_EMAIL"), ["vendor_a", "vendor_b"], "left")
+        .join(ca, "vendor_a", "left")
+        .join(cb, "vendor_b", "left")
+    )
+    phone = F.coalesce(F.col("_PHONE"), F.lit(False))
+    email = F.coalesce(F.col("_CONTACT_EMAIL"), F.lit(False))
+    cluster = F.coalesce(F.col("_ca") == F.col("_cb"), F.lit(False))
+    return flagged.select(
+        "vendor_a",
+        "vendor_b",
+        F.col("similarity").alias("name_similarity"),
+        phone.alias("shared_phone"),
+        email.alias("shared_email"),
+        cluster.alias("same_identity_cluster"),
+        (F.lit(1) + phone.cast("int") + email.cast("int") + cluster.cast("int")).alias("evidence"),
+    )
