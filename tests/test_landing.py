@@ -189,3 +189,67 @@ def test_csv_reader_rejects_drifted_header(spark, tmp_path):
     (tmp_path / "drifted.csv").write_text(",".join(names) + "\n" + ",".join(["x"] * len(names)) + "\n")
     with pytest.raises(Exception):
         read_vendor_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_feed_source_quality_matches_brute_force(spark, folder_name):
+    import datetime as dt
+    import re
+
+    from vendorvault.plans import feeds
+    from vendorvault.plans.ingest import cleanse_rows
+    from vendorvault.schema import TRACKED_COLUMNS
+
+    folder = data_dir(folder_name)
+    manifest = {r["file_name"]: r.asDict() for r in tables.feed_manifest(spark, folder).collect()}
+    landed, malformed = brute_force([r.asDict() for r in tables.landing_lines(spark, folder).collect()])
+    loaded = [(r["feed_file"], *[r[c] for c in RAW_COLUMNS]) for r in tables.vendor_feed_raw(spark, folder).collect()]
+    received = loaded + [(f, *vals) for f, _, *vals in landed]
+    df = spark.createDataFrame(received, "file_name string, " + ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    cleansed = [r.asDict() for r in cleanse_rows(df, ["file_name"]).collect()]
+
+    def day(name):
+        if name in manifest:
+            return manifest[name]["feed_day"]
+        m = re.search(r"_([0-9]{8})_", name)
+        try:
+            return dt.datetime.strptime(m.group(1), "%Y%m%d").date() if m else None
+        except ValueError:
+            return None
+
+    def source(name):
+        if name in manifest and manifest[name]["source_system"] is not None:
+            return manifest[name]["source_system"]
+        m = re.search(r"_([^_]+)\.csv$", name)
+        return m.group(1) if m else ""
+
+    variants = defaultdict(set)
+    for r in cleansed:
+        if r["VENDOR_ID"] is not None:
+            variants[(day(r["file_name"]), r["VENDOR_ID"])].add(tuple(r[c] for c in TRACKED_COLUMNS))
+    want = defaultdict(lambda: defaultdict(int))
+    for name, m in manifest.items():
+        w = want[source(name)]
+        w["files_announced"] += 1
+        if m["arrived_at"] is not None:
+            w["files_arrived"] += 1
+            arrived = m["arrived_at"].astimezone(dt.timezone.utc).date() if m["arrived_at"].tzinfo else m["arrived_at"].date()
+            w["late_files"] += arrived > m["feed_day"]
+    for r in cleansed:
+        w = want[source(r["file_name"])]
+        w["rows_received"] += 1
+        if r["VENDOR_ID"] is None:
+            w["rejected_rows"] += 1
+        elif len(variants[(day(r["file_name"]), r["VENDOR_ID"])]) > 1:
+            w["conflicting_rows"] += 1
+    for name, _, _ in malformed:
+        want[source(name)]["rows_received"] += 1
+        want[source(name)]["malformed_lines"] += 1
+    got = {r["source_system"]: r.asDict() for r in feeds.feed_source_quality(spark, folder).collect()}
+    assert set(got) == set(want)
+    for src, w in want.items():
+        g = got[src]
+        for k in ["files_announced", "files_arrived", "late_files", "rows_received", "rejected_rows", "malformed_lines", "conflicting_rows"]:
+            assert g[k] == w[k], (src, k)
+        if w["rows_received"]:
+            assert abs(g["conflict_share"] - w["conflicting_rows"] / w["rows_received"]) < 1e-12

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from vendorvault.functions.cleanse import layout_from_parts, mixed_date_parts, read_int
 from vendorvault.operators.joins import bounded_broadcast
-from vendorvault.plans.ingest import cleanse_rows, loaded_feed_rows
-from vendorvault.schema import TRACKED_COLUMNS
+from vendorvault.plans import landing
+from vendorvault.plans.ingest import cleanse_rows, loaded_feed_rows, with_feed_day
+from vendorvault.schema import RAW_COLUMNS, TRACKED_COLUMNS
 from vendorvault.sources import tables
 
 
@@ -132,3 +133,84 @@ def rating_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) ->
     q = F.percentile_approx("RATING", [0.25, 0.5, 0.75], accuracy)
     out = h.groupBy("COUNTRY").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("COUNTRY", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
+
+
+_SOURCE_IN_NAME = r"_([^_]+)\.csv$"
+
+
+def feed_source_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sending system: files announced and late, rows received, and the share lost or in doubt.
+
+    Received rows are the loaded feed rows, the well-formed landed lines and the
+    malformed landed lines. A row is rejected when its vendor id is unusable; it
+    conflicts when another row of the same feed day, from any file, gives the same
+    vendor other tracked values. Every count is first reduced per file (partial
+    aggregates, combined map-side), so only one small row per file meets the
+    manifest; a file missing from the manifest takes the sender in its name.
+    """
+    mf = tables.feed_manifest(spark, folder)
+    classified = landing.classify_lines(tables.landing_lines(spark, folder))
+    landed = landing.rows_from_lines(classified).select("file_name", *RAW_COLUMNS)
+    loaded = tables.vendor_feed_raw(spark, folder).select(F.col("feed_file").alias("file_name"), *RAW_COLUMNS)
+    received = with_feed_day(loaded.unionByName(landed), mf, "file_name")
+    cleansed = cleanse_rows(received, ["file_name", "FEED_DAY"]).select("file_name", "FEED_DAY", "VENDOR_ID", *TRACKED_COLUMNS)
+
+    per_combo = (
+        cleansed.filter(F.col("VENDOR_ID").isNotNull())
+        .groupBy("file_name", "FEED_DAY", "VENDOR_ID", *TRACKED_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    disputed = (
+        per_combo.select("FEED_DAY", "VENDOR_ID", *TRACKED_COLUMNS)
+        .distinct()
+        .groupBy("FEED_DAY", "VENDOR_ID")
+        .agg(F.count(F.lit(1)).alias("_variants"))
+        .filter(F.col("_variants") > 1)
+    )
+    conflicting = (
+        per_combo.join(disputed, ["FEED_DAY", "VENDOR_ID"], "left_semi")
+        .groupBy("file_name")
+        .agg(F.sum("_n").alias("_conflicting"))
+    )
+    per_file = (
+        cleansed.groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("VENDOR_ID").isNull()).alias("_rejected"))
+        .join(
+            classified.filter(F.col("_status") == "malformed").groupBy("file_name").agg(F.count(F.lit(1)).alias("_malformed")),
+            "file_name",
+            "full_outer",
+        )
+        .join(conflicting, "file_name", "left")
+    )
+    files = mf.select(
+        "file_name",
+        "source_system",
+        F.lit(1).alias("_announced"),
+        F.col("arrived_at").isNotNull().cast("int").alias("_arrived"),
+        F.coalesce(F.to_date("arrived_at") > F.col("feed_day"), F.lit(False)).cast("int").alias("_late"),
+    )
+    joined = per_file.join(bounded_broadcast(files), "file_name", "full_outer")
+    source = F.coalesce(F.col("source_system"), F.regexp_extract("file_name", _SOURCE_IN_NAME, 1))
+
+    def total(c: str):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    per_source = joined.groupBy(source.alias("source_system")).agg(
+        total("_announced").alias("files_announced"),
+        total("_arrived").alias("files_arrived"),
+        total("_late").alias("late_files"),
+        (total("_rows") + total("_malformed")).alias("rows_received"),
+        total("_rejected").alias("rejected_rows"),
+        total("_malformed").alias("malformed_lines"),
+        total("_conflicting").alias("conflicting_rows"),
+    )
+
+    def share(c: str):
+        return F.when(F.col("rows_received") > 0, F.col(c) / F.col("rows_received"))
+
+    return per_source.select(
+        "*",
+        share("rejected_rows").alias("rejected_share"),
+        share("malformed_lines").alias("malformed_share"),
+        share("conflicting_rows").alias("conflict_share"),
+    )
