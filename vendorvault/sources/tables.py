@@ -6,24 +6,39 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Compressed bytes of one task's share when a small single-split table is spread out.
+_SPREAD_BYTES_PER_TASK = 512 * 1024
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open table ``name`` stored under ``folder`` as ``name.parquet``."""
-    return spread_small_scan(spark.read.parquet(os.path.join(folder, f"{name}.parquet")))
+    path = os.path.join(folder, f"{name}.parquet")
+    return spread_small_scan(spark.read.parquet(path), _stored_bytes(spark, path))
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the session has task slots.
+def spread_small_scan(df: DataFrame, stored_bytes: int) -> DataFrame:
+    """Spread a scan with fewer splits than its size and the task slots call for.
 
     A table stored as one file with one row group is read by a single task, and
     every per-row rule before the first shuffle would then run on one core. Such a
-    scan is dealt round-robin over the default parallelism. A large table already
-    has at least that many splits and is returned as it is, with no extra exchange.
+    scan is dealt round-robin over one task per ``_SPREAD_BYTES_PER_TASK`` of stored
+    data, at most the default parallelism; a tiny lookup table stays in one task.
+    A large table already has enough splits and is returned as it is, with no
+    extra exchange.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    splits = df.rdd.getNumPartitions()
+    if splits >= slots:
+        return df
+    wanted = min(slots, -(-stored_bytes // _SPREAD_BYTES_PER_TASK))
+    return df.repartition(wanted) if wanted > splits else df
 
 
 def vendor_master_raw(spark: SparkSession, folder: str) -> DataFrame:
