@@ -106,7 +106,7 @@ def name_standardization(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the cleansing rules, written from their definitions.
+# Plain SQL (DuckDB dialect) stating what each query returns, for the cleansing rules, written from their definitions.
 def int_rule_sql(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({c}, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim({c}) AS INTEGER) END)"
 

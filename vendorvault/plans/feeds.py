@@ -97,7 +97,7 @@ def approx_distinct_vendors_per_day(
     )
 
 
-# Reference SQL (DuckDB dialect) for the exact feed reports.
+# Plain SQL (DuckDB dialect) stating what each query returns, for the exact feed reports.
 _FEED_DAY_SQL = "COALESCE(m.feed_day, TRY_STRPTIME(regexp_extract(f.feed_file, '_([0-9]{8})_', 1), '%Y%m%d')::DATE)"
 _FEED_ID_SQL = "(CASE WHEN regexp_full_match(f.vendor_id, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f.vendor_id) AS INTEGER) END)"
 _FEED_ROWS_SQL = f"""

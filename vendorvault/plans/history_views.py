@@ -212,7 +212,7 @@ def new_vendors_per_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the history views.
+# Plain SQL (DuckDB dialect) stating what each query returns, for the history views.
 VENDOR_VERSION_HISTORY_SQL = """
 SELECT VENDOR_SK, VENDOR_ID, CONTACT_NAME, START_DATE, END_DATE, IS_CURRENT FROM vendor_history
 ORDER BY VENDOR_ID NULLS FIRST, START_DATE, VENDOR_SK

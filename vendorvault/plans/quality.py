@@ -249,7 +249,7 @@ def quality_checks(h: DataFrame) -> DataFrame:
     return out.withColumn("passed", F.col("failing") == 0)
 
 
-# Reference SQL (DuckDB dialect) for the checks.
+# Plain SQL (DuckDB dialect) stating what each query returns, for the checks.
 DQ_ROW_COUNT_SQL = "SELECT COUNT(*) AS TOTAL_ROWS FROM vendor_history"
 
 DQ_DUPLICATE_KEYS_SQL = """

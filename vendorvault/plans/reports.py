@@ -195,7 +195,7 @@ def gold_location_summary(spark: SparkSession, folder: str, history: DataFrame |
     return location_summary(_history(spark, folder, history))
 
 
-# Reference SQL (DuckDB dialect) over the stored history, one statement per report.
+# Plain SQL (DuckDB dialect) stating what each report returns over the stored history, one statement per report.
 # A mean is rounded half up through its shortest decimal text, as Spark does.
 _AVG2 = "CAST(ROUND(CAST(CAST(AVG(RATING) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE)"
 

@@ -149,7 +149,7 @@ def store_gold(warehouse: Warehouse, star: dict[str, DataFrame]) -> DataFrame:
     return detail
 
 
-# Reference SQL (DuckDB dialect): global numbering written the plain way.
+# Plain SQL (DuckDB dialect) stating what each query returns: global numbering written the plain way.
 VENDOR_DIMENSION_SQL = """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY VENDOR_ID NULLS FIRST, VENDOR_SK) AS BIGINT) AS VENDOR_SK,
        VENDOR_ID, VENDOR_NAME, CONTACT_NAME, CONTACT_EMAIL, PHONE
