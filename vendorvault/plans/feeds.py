@@ -10,6 +10,7 @@ from vendorvault.operators.joins import bounded_broadcast
 from vendorvault.plans import landing
 from vendorvault.plans.ingest import cleanse_rows, loaded_feed_rows, with_feed_day
 from vendorvault.schema import RAW_COLUMNS, TRACKED_COLUMNS
+from vendorvault.session import checkpoint_dir
 from vendorvault.sources import tables
 
 
@@ -83,7 +84,13 @@ def approx_distinct_vendors_per_day(
     rows = loaded_feed_rows(spark, folder).select(
         F.col("FEED_DAY").alias("feed_day"), read_int("vendor_id").alias("VENDOR_ID")
     ).filter(F.col("VENDOR_ID").isNotNull())
-    estimate = rows.groupBy("feed_day").agg(F.approx_count_distinct("VENDOR_ID", rsd).alias("approx_vendors"))
+    # one row per day, kept so the feed is sketched once for both the size check and the answer
+    checkpoint_dir(spark)
+    estimate = (
+        rows.groupBy("feed_day")
+        .agg(F.approx_count_distinct("VENDOR_ID", rsd).alias("approx_vendors"))
+        .checkpoint(eager=True)
+    )
     small_days = bounded_broadcast(estimate.filter(F.col("approx_vendors") <= exact_below).select("feed_day"), 100_000)
     exact = (
         rows.join(small_days, "feed_day", "left_semi")
