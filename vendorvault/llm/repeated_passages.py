@@ -6,8 +6,8 @@ The index is a logarithmic family of suffix arrays, sorted by the hash of their
 batch gets its own array, is merge-scanned against every level for suffixes that begin alike, and
 levels of equal size are merged into one of double size.
 
-Windows that chose one place form a run. Runs whose start was found more than once are compared
-byte by byte: a run found twice is repeated throughout, and for others each window is looked up.
+Windows that chose one place form a run. Where all runs with a repeated start are equal, they are
+repeated throughout; where they differ, their bytes are gathered and each window is looked up.
 """
 
 from __future__ import annotations
@@ -77,14 +77,13 @@ class SuffixArrayFamily:
 
     def add(self, seeds: DataFrame) -> DataFrame:
         """Index a batch of ``seed`` rows; returns the starts that it repeats, within itself or from earlier batches."""
-        array = self._store(seeds.groupBy("seed").agg(F.count("*").alias("n")))
+        array, size = self._store(seeds.groupBy("seed").agg(F.count("*").alias("n"))), 1
+        while self.levels and self.levels[-1][0] == size:
+            _, other = self.levels.pop()  # the merge counts what both hold, so it needs no scan before
+            array, size = self._store(array.unionByName(other).groupBy("seed").agg(F.sum("n").alias("n"))), 2 * size
         repeated = array.filter("n > 1").select("seed")
         for _, level in self.levels:
             repeated = repeated.unionByName(array.join(level.select("seed"), "seed").select("seed"))
-        size = 1
-        while self.levels and self.levels[-1][0] == size:
-            _, other = self.levels.pop()
-            array, size = self._store(array.unionByName(other).groupBy("seed").agg(F.sum("n").alias("n"))), 2 * size
         self.levels.append((size, array))
         return repeated
 
@@ -99,39 +98,57 @@ def _filter_of(seeds: DataFrame) -> np.ndarray:
     return words.view(np.uint64)
 
 
-_RUN_SQL = "doc_id long, first long, seed long, run binary, place int, content binary"
+_RUN_SQL = "doc_id long, first long, seed long, run long, size int"
+_CONTENT_SQL = "seed long, run long, place int, n long, content binary"
+
+
+def _filtered_runs(text: bytes, words: np.ndarray) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """First window, start hash, digest, place of the start, and bytes of each run whose start passes the filter."""
+    first, last, place, seed = sampled_runs(text)
+    hit = np.flatnonzero(words[((seed >> np.uint64(6)) & np.uint64(FILTER_WORDS - 1)).astype(np.int64)] >> (seed & np.uint64(63)) & np.uint64(1))
+    for a, b, p, s in zip(first[hit].tolist(), last[hit].tolist(), place[hit].tolist(), seed[hit].view(np.int64).tolist(), strict=True):
+        content = text[a : b + PASSAGE]
+        yield a, s, xxhash.xxh3_64_intdigest(content, p - a) - 2**63, p - a, content
 
 
 def _repeated_runs(words: np.ndarray):
-    """Runs whose start passes the filter. Their bytes go along once a task, copies only name the digest."""
+    """Where runs stand whose start was found more than once."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[bytes] = set()
         for batch in batches:
             rows = []
             for doc_id, cell in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                text = cell.as_py()
-                first, last, place, seed = sampled_runs(text)
-                hit = np.flatnonzero(words[((seed >> np.uint64(6)) & np.uint64(FILTER_WORDS - 1)).astype(np.int64)] >> (seed & np.uint64(63)) & np.uint64(1))
-                for a, b, p, s in zip(first[hit].tolist(), last[hit].tolist(), place[hit].tolist(), seed[hit].view(np.int64).tolist(), strict=True):
-                    content = text[a : b + PASSAGE]
-                    digest = xxhash.xxh3_128_digest(content, p - a)
-                    rows.append((doc_id, a, s, digest, p - a, None if digest in sent else content))
-                    sent.add(digest)
-                if len(sent) > 500_000:
-                    sent.clear()
+                rows += [(doc_id, first, seed, run, len(content)) for first, seed, run, _, content in _filtered_runs(cell.as_py(), words)]
                 if len(rows) > 50_000:
-                    yield _run_batch(rows)
+                    yield _batch(rows, _RUN_SQL)
                     rows = []
-            yield _run_batch(rows)
+            yield _batch(rows, _RUN_SQL)
 
     return runs
 
 
-def _run_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
-    columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [f.split()[0] for f in _RUN_SQL.split(", ")])
+def _run_contents(words: np.ndarray):
+    """Bytes of runs that differ though they start alike; copies are counted before the shuffle."""
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[int, int], list] = {}
+        for batch in batches:
+            for cell in batch.column(0):
+                for _, seed, run, place, content in _filtered_runs(cell.as_py(), words):
+                    held.setdefault((seed, run), [place, 0, content])[1] += 1
+                if len(held) > 50_000:
+                    yield _batch([(*key, *value) for key, value in held.items()], _CONTENT_SQL)
+                    held = {}
+        yield _batch([(*key, *value) for key, value in held.items()], _CONTENT_SQL)
+
+    return contents
+
+
+def _batch(rows: list[tuple], fields: str) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "string": pa.string()}
+    names, types = zip(*(f.split() for f in fields.split(", ")), strict=True)
+    columns = list(zip(*rows, strict=True)) or [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, k in zip(columns, types, strict=True)], names)
 
 
 def covered_bytes(runs: list[tuple[int, bytes, int]]) -> list[list[tuple[int, int]]]:
@@ -161,27 +178,28 @@ def merge_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
+_RANGE_SQL = "seed long, run long, from long, to long"
+
+
 def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Covered ranges of each distinct run; rows come sorted by their start."""
+    """Covered ranges of each distinct run; rows come sorted by the hash of their start."""
 
-    def settle(group: list[dict]) -> list[dict]:
-        if len(group) == 1:
-            ranges = [[(0, len(group[0]["content"]))] if group[0]["n"] > 1 else []]
-        else:
-            ranges = covered_bytes([(r["place"], r["content"], r["n"]) for r in group])
-        return [{"run": r["run"], "from": a, "to": b} for r, found in zip(group, ranges, strict=True) for a, b in found]
+    def settle(seed: int | None, group: dict[int, list]) -> list[tuple]:
+        if not group:
+            return []
+        ranges = covered_bytes([(place, content, n) for place, n, content in group.values()])
+        return [(seed, run, a, b) for run, found in zip(group, ranges, strict=True) for a, b in found]
 
-    kind = pa.schema([("run", pa.binary()), ("from", pa.int64()), ("to", pa.int64())])
-    group: list[dict] = []
+    current, group = None, {}
     for batch in batches:
         rows = []
-        for row in batch.to_pylist():
-            if group and group[0]["seed"] != row["seed"]:
-                rows += settle(group)
-                group = []
-            group.append(row)
-        yield pa.RecordBatch.from_pylist(rows, schema=kind)
-    yield pa.RecordBatch.from_pylist(settle(group) if group else [], schema=kind)
+        for seed, run, place, n, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if seed != current:
+                rows += settle(current, group)
+                current, group = seed, {}
+            group.setdefault(run, [place, 0, content])[1] += n
+        yield _batch(rows, _RANGE_SQL)
+    yield _batch(settle(current, group), _RANGE_SQL)
 
 
 def repeated_ranges(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -198,12 +216,11 @@ def repeated_ranges(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     path = scratch_path(spark, "runs")
     docs.select("doc_id", "text").mapInArrow(_repeated_runs(_filter_of(repeated)), _RUN_SQL).write.parquet(path)
     runs = spark.read.schema(_RUN_SQL).parquet(path)
-    counts = runs.groupBy("run").agg(F.count("*").alias("n"))
-    distinct = runs.filter("content is not null").dropDuplicates(["run"]).join(counts, "run")
-    ranges = (
-        distinct.select("seed", "run", "place", "content", "n").repartition("seed").sortWithinPartitions("seed").mapInArrow(_compare_runs, "run binary, from long, to long")
-    )
-    return runs.select("doc_id", "first", "run").join(ranges, "run").select("doc_id", (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to"))
+    starts = runs.groupBy("seed").agg(F.count("*").alias("n"), F.min("run").alias("run"), F.max("run").alias("other"), F.max("size").alias("size"))
+    alike = starts.filter("run = other and n > 1").select("seed", "run", F.lit(0).cast("long").alias("from"), F.col("size").cast("long").alias("to"))
+    differing = docs.select("text").mapInArrow(_run_contents(_filter_of(starts.filter("run != other").select("seed"))), _CONTENT_SQL)
+    compared = differing.repartition("seed").sortWithinPartitions("seed").mapInArrow(_compare_runs, _RANGE_SQL)
+    return runs.join(alike.unionByName(compared), ["seed", "run"]).select("doc_id", (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to"))
 
 
 _RESULT_SQL = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
@@ -227,9 +244,7 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
                 ends = [0, *(x for span in removed for x in span), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True))
                 rows.append((doc_id, len(text), len(text) - len(kept), len(removed), hashlib.sha256(kept).hexdigest(), kept))
-            kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
-            columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [f.split()[0] for f in _RESULT_SQL.split(", ")])
+            yield _batch(rows, _RESULT_SQL)
 
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(cut, _RESULT_SQL)
 
