@@ -253,3 +253,26 @@ def test_feed_source_quality_matches_brute_force(spark, folder_name):
             assert g[k] == w[k], (src, k)
         if w["rows_received"]:
             assert abs(g["conflict_share"] - w["conflicting_rows"] / w["rows_received"]) < 1e-12
+
+
+def test_quoted_and_broken_headers(spark):
+    # Made-up files: a quoted header, one behind a byte order mark, and one with an unclosed quote.
+    header = '"vendor_id","Vendor_Name","city"'
+    lines = [(f, n, t) for f, h in (("a", header), ("b", "\ufeff" + header), ("c", '"vendor_id,vendor_name,city')) for n, t in ((1, h), (2, '7,"A, B",Rome'))]
+    classified = landing.classify_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
+    rows = {r["file_name"]: (r["vendor_id"], r["vendor_name"], r["city"]) for r in landing.rows_from_lines(classified).collect()}
+    assert rows == {"a": ("7", "A, B", "Rome"), "b": ("7", "A, B", "Rome")}
+    assert [r["file_name"] for r in classified.filter("_status = 'malformed'").collect()] == ["c"]
+
+
+def test_late_files_do_not_depend_on_the_session_time_zone(spark):
+    from vendorvault.plans import feeds
+
+    zone, found = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for other in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            found.append(sorted((r["file_name"], r["days_late"]) for r in feeds.late_feed_files(spark, data_dir("sf0.1")).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == found[1] != []

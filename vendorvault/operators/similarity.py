@@ -15,9 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendorvault.operators.joins import bounded_broadcast
 
-_TOKEN_LOOKUP_ROWS = 5_000_000
 
 
 def jaccard_self_join(items: DataFrame, block: list[str], item: str, tokens: str, threshold: float) -> DataFrame:
@@ -66,7 +64,7 @@ def jaccard_self_join(items: DataFrame, block: list[str], item: str, tokens: str
 def _similar_sets(sets: DataFrame, block: list[str], item: str, tokens: str, threshold: float) -> DataFrame:
     """``_set_a < _set_b`` pairs of distinct sets in one block with Jaccard >= ``threshold``."""
     exploded = sets.select(*block, item, tokens, "_size", F.explode(tokens).alias("_tok"))
-    freq = bounded_broadcast(exploded.groupBy("_tok").agg(F.count(F.lit(1)).alias("_freq")), _TOKEN_LOOKUP_ROWS)
+    freq = exploded.groupBy("_tok").agg(F.count(F.lit(1)).alias("_freq"))
     ranked = exploded.join(freq, "_tok")
     # prefix length per set: size - ceil(t * size) + 1, computed with a tiny epsilon against float error
     eps = 1e-9

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorvault.functions.cleanse import layout_from_parts, mixed_date_parts, read_int
-from vendorvault.operators.joins import bounded_broadcast
 from vendorvault.plans import landing
 from vendorvault.plans.ingest import cleanse_rows, loaded_feed_rows, with_feed_day
 from vendorvault.schema import RAW_COLUMNS, TRACKED_COLUMNS
@@ -37,10 +36,15 @@ def feed_day_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return out.filter(F.col("variants") > 1)
 
 
+def utc_day(moment: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
+
+
 def late_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files that arrived after their feed day had ended, and by how many days."""
     mf = tables.feed_manifest(spark, folder)
-    arrived_day = F.to_date(F.col("arrived_at"))
+    arrived_day = utc_day("arrived_at")
     return mf.filter(F.col("arrived_at").isNotNull() & (arrived_day > F.col("feed_day"))).select(
         "file_name",
         "feed_day",
@@ -91,7 +95,7 @@ def approx_distinct_vendors_per_day(
         .agg(F.approx_count_distinct("VENDOR_ID", rsd).alias("approx_vendors"))
         .checkpoint(eager=True)
     )
-    small_days = bounded_broadcast(estimate.filter(F.col("approx_vendors") <= exact_below).select("feed_day"), 100_000)
+    small_days = estimate.filter(F.col("approx_vendors") <= exact_below).select("feed_day")
     exact = (
         rows.join(small_days, "feed_day", "left_semi")
         .select("feed_day", "VENDOR_ID")
@@ -194,9 +198,9 @@ def feed_source_quality(spark: SparkSession, folder: str) -> DataFrame:
         "source_system",
         F.lit(1).alias("_announced"),
         F.col("arrived_at").isNotNull().cast("int").alias("_arrived"),
-        F.coalesce(F.to_date("arrived_at") > F.col("feed_day"), F.lit(False)).cast("int").alias("_late"),
+        F.coalesce(utc_day("arrived_at") > F.col("feed_day"), F.lit(False)).cast("int").alias("_late"),
     )
-    joined = per_file.join(bounded_broadcast(files), "file_name", "full_outer")
+    joined = per_file.join(files, "file_name", "full_outer")
     source = F.coalesce(F.col("source_system"), F.regexp_extract("file_name", _SOURCE_IN_NAME, 1))
 
     def total(c: str):

@@ -193,7 +193,7 @@ def vendors_missing_from_feeds(spark: SparkSession, folder: str, history: DataFr
     mentioned = tables.vendor_feed_raw(spark, folder).select(read_int("vendor_id").alias("VENDOR_ID")).filter(
         F.col("VENDOR_ID").isNotNull()
     )
-    return current.join(mentioned, "VENDOR_ID", "left_anti")
+    return current.join(mentioned.distinct(), "VENDOR_ID", "left_anti")
 
 
 def new_vendors_per_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from vendorvault.functions.cleanse import cleanse_vendor_rows, read_int
 from vendorvault.operators.dedup import latest_per_key
-from vendorvault.operators.joins import bounded_broadcast
 from vendorvault.schema import RAW_COLUMNS, VENDOR_COLUMNS
 from vendorvault.sources import tables
 from vendorvault.sources.warehouse import Warehouse
@@ -46,7 +45,7 @@ def with_feed_day(feed_raw: DataFrame, manifest: DataFrame, file_col: str = "fee
     The manifest has one small row per file, so it is broadcast behind a row-count
     check; a file missing from the manifest falls back to the date in its name.
     """
-    days = bounded_broadcast(manifest.select(F.col("file_name").alias("_mf_file"), F.col("feed_day").alias("_mf_day")))
+    days = manifest.select(F.col("file_name").alias("_mf_file"), F.col("feed_day").alias("_mf_day"))
     from_name = F.try_to_date(F.regexp_extract(F.col(file_col), _FILE_DAY, 1), "yyyyMMdd")
     joined = feed_raw.join(days, feed_raw[file_col] == days["_mf_file"], "left")
     return joined.withColumn("FEED_DAY", F.coalesce(F.col("_mf_day"), from_name)).drop("_mf_file", "_mf_day")

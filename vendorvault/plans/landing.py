@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from vendorvault.functions.cleanse import read_int
 from vendorvault.operators.dedup import latest_per_key
-from vendorvault.operators.joins import bounded_broadcast
 from vendorvault.plans.ingest import cleanse_rows
 from vendorvault.schema import RAW_COLUMNS, VENDOR_COLUMNS
 from vendorvault.sources import tables
@@ -25,7 +24,6 @@ from vendorvault.sources.warehouse import Warehouse
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _SPLIT = rf",({_FIELD})"
-_HEADER_FILES_LIMIT = 100_000
 _FILE_DAY = r"_([0-9]{8})_"
 _BOM = "^\ufeff"  # one leading byte order mark
 
@@ -49,11 +47,16 @@ def _unquote(fields: Column) -> Column:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header text and lower-cased, trimmed column names."""
+    """One row per file: its header text and lower-cased, trimmed column names.
+
+    Names can be quoted like any field. A header that is no well-formed line has NULL
+    names, which makes the file's lines malformed.
+    """
     first = lines.filter(F.col("line_no") == 1).select(
         "file_name", F.regexp_replace(_strip_cr(F.col("line")), _BOM, "").alias("header")
     )
-    names = F.transform(_split_fields(F.col("header")), lambda x: F.lower(F.trim(x)))
+    fields = F.when(F.col("header").rlike(_WELL_FORMED), _unquote(_split_fields(F.col("header"))))
+    names = F.transform(fields, lambda x: F.lower(F.trim(F.coalesce(x, F.lit("")))))
     return first.select("file_name", "header", names.alias("_names"))
 
 
@@ -67,7 +70,7 @@ def classify_lines(lines: DataFrame, known_headers: DataFrame | None = None) ->
     found = headers(lines)
     if known_headers is not None:
         found = found.unionByName(known_headers.join(found.select("file_name"), "file_name", "left_anti"))
-    hdr = bounded_broadcast(found.select(F.col("file_name").alias("_h_file"), "_names"), _HEADER_FILES_LIMIT)
+    hdr = found.select(F.col("file_name").alias("_h_file"), "_names")
     body = lines.filter(F.col("line_no") != 1).withColumn("_text", _strip_cr(F.col("line")))
     joined = body.join(hdr, body["file_name"] == hdr["_h_file"], "left").drop("_h_file")
     fields = F.when(F.col("_text").rlike(_WELL_FORMED), _split_fields(F.col("_text")))
@@ -166,7 +169,7 @@ def infer_feed_types(spark: SparkSession, folder: str) -> DataFrame:
 def landed_rows_with_day(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed landed rows with their file's feed day and arrival time from the manifest."""
     rows = parse_csv_lines(spark, folder)
-    mf = bounded_broadcast(
+    mf = (
         tables.feed_manifest(spark, folder).select(
             F.col("file_name").alias("_mf_file"), F.col("feed_day").alias("_mf_day"), "arrived_at"
         )
@@ -205,7 +208,7 @@ def ingest_landed_files(spark: SparkSession, folder: str, warehouse: Warehouse |
         classified.filter(F.col("_status") == "malformed").select("file_name", "line_no", "line"),
     )
     rows = rows_from_lines(classified)
-    mf = bounded_broadcast(
+    mf = (
         tables.feed_manifest(spark, folder).select(
             F.col("file_name").alias("_mf_file"), F.col("feed_day").alias("_mf_day"), "arrived_at"
         )

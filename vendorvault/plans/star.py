@@ -14,14 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorvault.operators.joins import bounded_broadcast
 from vendorvault.operators.numbering import number_rows
 from vendorvault.plans import reports
 from vendorvault.schema import LOCATION_COLUMNS, VENDOR_COLUMNS
 from vendorvault.sources import tables
 from vendorvault.sources.warehouse import Warehouse
 
-_LOOKUP_ROWS = 5_000_000
 
 
 def _numbered_history(h: DataFrame) -> DataFrame:
@@ -49,7 +47,7 @@ def contract_date_dimension_of(h: DataFrame) -> DataFrame:
 def _first_keys(dim: DataFrame, natural: list[str], key: str) -> DataFrame:
     """Smallest key per distinct natural value, broadcast when the value count allows."""
     firsts = dim.groupBy(*natural).agg(F.min(key).alias(key))
-    return bounded_broadcast(firsts, _LOOKUP_ROWS)
+    return firsts
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, natural: list[str]) -> DataFrame:
@@ -110,6 +108,53 @@ def distinct_location_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return number_rows(distinct, LOCATION_COLUMNS, key="LOCATION_SK").select("LOCATION_SK", *LOCATION_COLUMNS)
 
 
+def build_dimension(df: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """Each distinct combination of ``columns`` once, numbered in their order; NULL is a value."""
+    return number_rows(df.select(*columns).distinct(), columns, key=key).select(key, *columns)
+
+
+def build_fact(df: DataFrame, dimensions: dict[str, DataFrame], measures: list[str], key: str) -> DataFrame:
+    """Each distinct combination of dimension keys and ``measures`` once, numbered in their order.
+
+    ``dimensions`` maps key names to tables of ``build_dimension``; their other columns find the key.
+    """
+    for name, dimension in dimensions.items():
+        df = _null_safe_join(df, dimension, [c for c in dimension.columns if c != name])
+    return build_dimension(df, [*dimensions, *measures], key)
+
+
+def build_distinct_star(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store distinct vendor, location and contract-date dimensions and a fact table in which equal facts collapse."""
+    history = tables.vendor_history(spark, folder).drop("VENDOR_SK")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    stored = {}
+    for key, table, columns in (
+        ("VENDOR_SK", "distinct_vendor", ["VENDOR_ID", "VENDOR_NAME", "CONTACT_NAME", "CONTACT_EMAIL", "PHONE"]),
+        ("LOCATION_SK", "distinct_location", LOCATION_COLUMNS),
+        ("DATE_SK", "distinct_contract_dates", ["CONTRACT_START", "CONTRACT_END"]),
+    ):
+        warehouse.write(table, build_dimension(history, columns, key))
+        stored[key] = warehouse.read(table)
+    warehouse.write("distinct_fact", build_fact(history, stored, ["TOTAL_ORDERS", "PROJECTED_AMOUNT", "RATING"], "FACT_SK"))
+    return warehouse.read("distinct_fact")
+
+
+# Plain SQL (DuckDB dialect) stating what build_distinct_star returns.
+BUILD_DISTINCT_STAR_SQL = """
+WITH k AS (
+  SELECT dense_rank() OVER (ORDER BY VENDOR_ID NULLS FIRST, VENDOR_NAME NULLS FIRST, CONTACT_NAME NULLS FIRST,
+                                     CONTACT_EMAIL NULLS FIRST, PHONE NULLS FIRST) AS VENDOR_SK,
+         dense_rank() OVER (ORDER BY CITY NULLS FIRST, STATE NULLS FIRST, COUNTRY NULLS FIRST) AS LOCATION_SK,
+         dense_rank() OVER (ORDER BY CONTRACT_START NULLS FIRST, CONTRACT_END NULLS FIRST) AS DATE_SK,
+         TOTAL_ORDERS, PROJECTED_AMOUNT, RATING
+  FROM vendor_history
+)
+SELECT row_number() OVER (ORDER BY VENDOR_SK, LOCATION_SK, DATE_SK, TOTAL_ORDERS NULLS FIRST,
+                                   PROJECTED_AMOUNT NULLS FIRST, RATING NULLS FIRST) AS FACT_SK, *
+FROM (SELECT DISTINCT * FROM k)
+"""
+
+
 def store_star(warehouse: Warehouse, h: DataFrame) -> dict[str, DataFrame]:
     """Write the dimensions and the fact as new versions and return the stored tables."""
     star = build_star(h)

@@ -31,5 +31,8 @@ def read_vendor_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Every CSV file under ``path`` read together, column types inferred from the values."""
-    return spark.read.option("header", True).option("escape", '"').option("inferSchema", True).csv(path)
+    """Every CSV file under ``path`` read together, column types inferred from the values.
+
+    A file whose header differs from the first one's fails the read instead of shifting its values.
+    """
+    return spark.read.option("header", True).option("enforceSchema", False).option("escape", '"').option("inferSchema", True).csv(path)

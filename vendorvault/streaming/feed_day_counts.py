@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vendorvault.functions.cleanse import read_int
-from vendorvault.operators.joins import bounded_broadcast
 from vendorvault.streaming import batches
 from vendorvault.streaming.history_apply import ARRIVAL_SCHEMA
 
@@ -42,7 +41,7 @@ def _counts_upto(spark: SparkSession, out_root: str, batch_id: int | None) -> Da
 
 
 def _process(spark: SparkSession, manifest: DataFrame, out_root: str):
-    mf = bounded_broadcast(manifest.select(F.col("file_name").alias("feed_file"), F.col("feed_day").alias("_mf_day")))
+    mf = manifest.select(F.col("file_name").alias("feed_file"), F.col("feed_day").alias("_mf_day"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if batches.is_committed(spark, out_root, batch_id):

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vendorvault.operators.joins import bounded_broadcast
 from vendorvault.plans import landing
 from vendorvault.schema import RAW_COLUMNS
 from vendorvault.streaming import batches
@@ -51,7 +50,7 @@ HEADERS_SCHEMA = T.StructType(
 
 
 def _process(spark: SparkSession, manifest: DataFrame, out_root: str):
-    mf = bounded_broadcast(
+    mf = (
         manifest.select(F.col("file_name").alias("_mf_file"), "feed_day", "arrived_at")
     )
 
