@@ -66,6 +66,7 @@ def audit_replicas(original: DataFrame, replica: DataFrame, position: str, conte
             a, b = a.join(suspects, parent, "left_semi"), b.join(suspects, parent, "left_semi")
         b = b.select("node", F.col("digest").alias("replica_digest"), F.col("records").alias("replica_records"))
         differing = a.join(b, "node", "full").filter(~F.col("digest").eqNullSafe(F.col("replica_digest")))
-        suspects = differing.select(F.col("node").alias("parent"))
+        if level:  # stored, as both sides of the next level read it
+            suspects = differing.select(F.col("node").alias("parent")).checkpoint()
     finding = F.when(F.col("replica_digest").isNull(), "missing").when(F.col("digest").isNull(), "added").otherwise("altered")
     return differing.select(F.col("node").alias("position"), finding.alias("finding"), "records", "replica_records", "digest", "replica_digest")
