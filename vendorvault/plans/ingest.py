@@ -17,6 +17,9 @@ from vendorvault.sources.warehouse import Warehouse
 
 _FILE_DAY = r"_([0-9]{8})_"
 
+# Of a vendor's rows for one feed day, the one greatest in these columns counts.
+FEED_ORDER = ["loaded_at", "src_line", "feed_file"]
+
 
 def cleanse_rows(raw: DataFrame, carry: list[str]) -> DataFrame:
     """Cleanse every raw row column by column, keeping the ``carry`` columns in front."""
@@ -51,15 +54,15 @@ def with_feed_day(feed_raw: DataFrame, manifest: DataFrame, file_col: str = "fee
     return joined.withColumn("FEED_DAY", F.coalesce(F.col("_mf_day"), from_name)).drop("_mf_file", "_mf_day")
 
 
-def cleanse_feed(feed_rows: DataFrame, order: list[str]) -> DataFrame:
-    """Cleansed daily rows: one row per (FEED_DAY, VENDOR_ID).
+def cleanse_feed(feed_rows: DataFrame) -> DataFrame:
+    """Cleansed daily rows: one row per (FEED_DAY, VENDOR_ID), with the columns that decided it.
 
-    ``feed_rows`` carries FEED_DAY, the raw vendor columns and the ordering
-    columns; the row greatest in ``order`` survives, so identical repeats count once.
+    ``feed_rows`` carries FEED_DAY, the raw vendor columns and ``FEED_ORDER``; the row
+    greatest in that order survives, so identical repeats count once.
     """
-    rows = cleanse_rows(feed_rows, ["FEED_DAY", *order]).filter(F.col("VENDOR_ID").isNotNull())
-    survivors = latest_per_key(rows, ["FEED_DAY", "VENDOR_ID"], order)
-    return survivors.select("FEED_DAY", *VENDOR_COLUMNS)
+    rows = cleanse_rows(feed_rows, ["FEED_DAY", *FEED_ORDER]).filter(F.col("VENDOR_ID").isNotNull())
+    survivors = latest_per_key(rows, ["FEED_DAY", "VENDOR_ID"], FEED_ORDER)
+    return survivors.select("FEED_DAY", *VENDOR_COLUMNS, *FEED_ORDER)
 
 
 def loaded_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,20 +72,15 @@ def loaded_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleansed_loaded_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed loaded feed: latest ``loaded_at``, then ``src_line``, then ``feed_file`` wins."""
-    return cleanse_feed(loaded_feed_rows(spark, folder), ["loaded_at", "src_line", "feed_file"])
+    return cleanse_feed(loaded_feed_rows(spark, folder)).drop(*FEED_ORDER)
 
 
 def cleansed_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return cleanse_snapshot(tables.vendor_master_raw(spark, folder))
 
 
-def ingest_initial_snapshot(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the raw snapshot as bronze, its rejects apart and the cleansed snapshot as silver.
-
-    Without a warehouse the tables go to a new one under the checkpoint folder.
-    """
-    raw = tables.vendor_master_raw(spark, folder)
-    warehouse = warehouse or Warehouse.scratch(spark)
+def store_snapshot(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Store raw snapshot rows as bronze, their rejects apart and the cleansed snapshot as silver."""
     warehouse.write("bronze_vendor_snapshot", raw.select("src_file", "src_line", *RAW_COLUMNS))
     bronze = warehouse.read("bronze_vendor_snapshot")
     warehouse.write("quarantine_vendor_snapshot", invalid_snapshot_rows(bronze))
@@ -90,14 +88,45 @@ def ingest_initial_snapshot(spark: SparkSession, folder: str, warehouse: Warehou
     return warehouse.read("silver_vendor_snapshot")
 
 
+def ingest_initial_snapshot(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the initial snapshot's bronze and silver tables.
+
+    Without a warehouse the tables go to a new one under the checkpoint folder.
+    """
+    return store_snapshot(warehouse or Warehouse.scratch(spark), tables.vendor_master_raw(spark, folder))
+
+
+def store_feed(warehouse: Warehouse, feed_rows: DataFrame) -> None:
+    """Add raw feed rows to the bronze feed and bring the cleansed daily table up to date.
+
+    Files that the bronze feed already holds are not added again. Only the feed days
+    that occur in ``feed_rows`` are reduced anew, together with their stored rows, and
+    written as a new load. Every step can be repeated, so a run that was cut off is
+    made good by running it again.
+    """
+    warehouse.write("feed_batch", feed_rows.select("FEED_DAY", *FEED_ORDER, *RAW_COLUMNS))
+    batch = warehouse.read("feed_batch")
+    if batch.isEmpty():
+        return
+    warehouse.append_missing("bronze_vendor_feed", batch, ["feed_file"], partition_by=["FEED_DAY"])
+    rejected = batch.filter(read_int("vendor_id").isNull()).select("feed_file", "src_line", "FEED_DAY", "vendor_id")
+    warehouse.append_missing("quarantine_vendor_feed", rejected, ["feed_file", "src_line"])
+    daily = cleanse_feed(batch)
+    if warehouse.exists("silver_vendor_daily"):
+        days = batch.select(F.col("FEED_DAY").alias("_day")).distinct()
+        stored = warehouse.read_latest("silver_vendor_daily", "FEED_DAY")
+        stored = stored.join(days, stored["FEED_DAY"].eqNullSafe(days["_day"]), "left_semi")
+        daily = latest_per_key(stored.unionByName(daily), ["FEED_DAY", "VENDOR_ID"], FEED_ORDER)
+    warehouse.append("silver_vendor_daily", daily, partition_by=["FEED_DAY"])
+
+
+def daily_rows(warehouse: Warehouse) -> DataFrame:
+    """The cleansed daily table: one row per feed day and vendor."""
+    return warehouse.read_latest("silver_vendor_daily", "FEED_DAY").select("FEED_DAY", *VENDOR_COLUMNS)
+
+
 def ingest_daily_feed(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Cleanse all loaded feed rows; store them by feed day with rejected rows apart."""
-    rows = loaded_feed_rows(spark, folder)
-    order = ["loaded_at", "src_line", "feed_file"]
+    """Store all loaded feed rows, cleansed by feed day, with rejected rows apart."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.write(
-        "quarantine_vendor_feed",
-        rows.filter(read_int("vendor_id").isNull()).select("feed_file", "src_line", "FEED_DAY", "vendor_id"),
-    )
-    warehouse.write("silver_vendor_daily", cleanse_feed(rows, order), partition_by=["FEED_DAY"])
-    return warehouse.read("silver_vendor_daily").select("FEED_DAY", *VENDOR_COLUMNS)
+    store_feed(warehouse, loaded_feed_rows(spark, folder))
+    return daily_rows(warehouse)

@@ -13,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorvault.functions.cleanse import read_int
-from vendorvault.operators.dedup import latest_per_key
-from vendorvault.plans.ingest import cleanse_rows
+from vendorvault.plans.ingest import cleanse_feed, store_feed, with_feed_day
 from vendorvault.schema import RAW_COLUMNS, VENDOR_COLUMNS
 from vendorvault.sources import tables
 from vendorvault.sources.warehouse import Warehouse
@@ -24,7 +22,6 @@ from vendorvault.sources.warehouse import Warehouse
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _SPLIT = rf",({_FIELD})"
-_FILE_DAY = r"_([0-9]{8})_"
 _BOM = "^\ufeff"  # one leading byte order mark
 
 
@@ -166,68 +163,60 @@ def infer_feed_types(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def landed_rows_with_day(spark: SparkSession, folder: str) -> DataFrame:
+def with_arrival(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """Parsed landed rows with their file's feed day and arrival time from the manifest."""
-    rows = parse_csv_lines(spark, folder)
-    mf = (
-        tables.feed_manifest(spark, folder).select(
-            F.col("file_name").alias("_mf_file"), F.col("feed_day").alias("_mf_day"), "arrived_at"
-        )
+    arrivals = manifest.select(F.col("file_name").alias("_arrived_file"), "arrived_at")
+    joined = rows.join(arrivals, rows["file_name"] == arrivals["_arrived_file"], "left").drop("_arrived_file")
+    return with_feed_day(joined, manifest, "file_name")
+
+
+def landed_rows_with_day(spark: SparkSession, folder: str) -> DataFrame:
+    return with_arrival(parse_csv_lines(spark, folder), tables.feed_manifest(spark, folder))
+
+
+def as_feed_rows(landed: DataFrame) -> DataFrame:
+    """Landed rows in the shape of the bronze feed: arrival time and line number order them."""
+    return landed.select(
+        "FEED_DAY",
+        F.col("arrived_at").alias("loaded_at"),
+        F.col("line_no").alias("src_line"),
+        F.col("file_name").alias("feed_file"),
+        *RAW_COLUMNS,
     )
-    joined = rows.join(mf, rows["file_name"] == mf["_mf_file"], "left")
-    from_name = F.try_to_date(F.regexp_extract(F.col("file_name"), _FILE_DAY, 1), "yyyyMMdd")
-    return joined.withColumn("FEED_DAY", F.coalesce(F.col("_mf_day"), from_name)).drop("_mf_file", "_mf_day")
 
 
-def cleanse_landed(rows: DataFrame) -> DataFrame:
-    """One cleansed row per (FEED_DAY, VENDOR_ID): latest arrival, then line, then file."""
-    order = ["arrived_at", "line_no", "file_name"]
-    cleansed = cleanse_rows(rows, ["FEED_DAY", *order]).filter(F.col("VENDOR_ID").isNotNull())
-    return latest_per_key(cleansed, ["FEED_DAY", "VENDOR_ID"], order)
+def quarantine_malformed(warehouse: Warehouse, classified: DataFrame) -> None:
+    """Keep malformed lines with file name and line number beside those of earlier runs."""
+    bad = classified.filter(F.col("_status") == "malformed").select("file_name", "line_no", "line")
+    warehouse.append_missing("quarantine_landed_lines", bad, ["file_name", "line_no"])
+
+
+def load_landed_lines(warehouse: Warehouse, lines: DataFrame, manifest: DataFrame) -> None:
+    """Load the landed files that were not loaded before into the bronze and daily tables.
+
+    A file counts as loaded once everything else is stored, so a run that was cut off
+    takes its files up again.
+    """
+    if warehouse.exists("landed_files_ingested"):
+        lines = lines.join(warehouse.read("landed_files_ingested"), "file_name", "left_anti")
+    classified = classify_lines(lines)
+    quarantine_malformed(warehouse, classified)
+    store_feed(warehouse, as_feed_rows(with_arrival(rows_from_lines(classified), manifest)))
+    warehouse.append_missing("landed_files_ingested", lines.select("file_name").distinct(), ["file_name"])
 
 
 def ingest_landed_files(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Cleanse landed files not yet ingested into one row per vendor and feed day.
+    """Load landed files into the daily table; return their own rows, one per vendor and feed day.
 
-    Malformed lines go to a quarantine table, files already in the landed table
-    are skipped, and the table is rewritten as a new version with the earlier
-    rows and the new ones reduced together.
+    In the stored daily table a landed row competes with the rows loaded before for the
+    same vendor and day, and the latest arrival counts.
     """
     lines = tables.landing_lines(spark, folder)
     warehouse = warehouse or Warehouse.scratch(spark)
-    if warehouse.exists("silver_vendor_landed"):
-        previous = warehouse.read("silver_vendor_landed")
-        done = warehouse.read("landed_files_ingested")
-        lines = lines.join(done, "file_name", "left_anti")
-    else:
-        previous = None
-        done = None
-    classified = classify_lines(lines)
-    warehouse.write(
-        "quarantine_landed_lines",
-        classified.filter(F.col("_status") == "malformed").select("file_name", "line_no", "line"),
-    )
-    rows = rows_from_lines(classified)
-    mf = (
-        tables.feed_manifest(spark, folder).select(
-            F.col("file_name").alias("_mf_file"), F.col("feed_day").alias("_mf_day"), "arrived_at"
-        )
-    )
-    rows = rows.join(mf, rows["file_name"] == mf["_mf_file"], "left")
-    rows = rows.withColumn(
-        "FEED_DAY",
-        F.coalesce(F.col("_mf_day"), F.try_to_date(F.regexp_extract(F.col("file_name"), _FILE_DAY, 1), "yyyyMMdd")),
-    ).drop("_mf_file", "_mf_day")
-    new = cleanse_landed(rows)
-    combined = new if previous is None else latest_per_key(
-        previous.unionByName(new), ["FEED_DAY", "VENDOR_ID"], ["arrived_at", "line_no", "file_name"]
-    )
-    files = lines.select("file_name").distinct()
-    if done is not None:
-        files = files.unionByName(done).distinct()
-    warehouse.write("silver_vendor_landed", combined, partition_by=["FEED_DAY"])
-    warehouse.write("landed_files_ingested", files)
-    return warehouse.read("silver_vendor_landed").select("FEED_DAY", *VENDOR_COLUMNS)
+    load_landed_lines(warehouse, lines, tables.feed_manifest(spark, folder))
+    files = lines.select(F.col("file_name").alias("feed_file")).distinct()
+    landed = warehouse.read("bronze_vendor_feed").join(files, "feed_file", "left_semi")
+    return cleanse_feed(landed).select("FEED_DAY", *VENDOR_COLUMNS)
 
 
 def feed_manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

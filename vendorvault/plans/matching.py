@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from vendorvault.operators.components import connected_components
 from vendorvault.operators.similarity import jaccard_self_join
+from vendorvault.plans.history_views import current_vendor_master
 from vendorvault.schema import LOCATION_COLUMNS
 from vendorvault.sources import tables
+from vendorvault.sources.warehouse import Warehouse
 
 
 def name_grams(name) -> F.Column:
@@ -115,3 +117,34 @@ def vendor_merge_candidates(spark: SparkSession, folder: str, threshold: float =
         cluster.alias("same_identity_cluster"),
         (F.lit(1) + phone.cast("int") + email.cast("int") + cluster.cast("int")).alias("evidence"),
     )
+
+
+def golden_records(members: DataFrame) -> DataFrame:
+    """One record per ``golden_id``: newest known contact values, one member's whole address, summed measures."""
+    newest = F.struct("START_DATE", "VENDOR_SK")
+    single = ["VENDOR_NAME", "CONTACT_NAME", "CONTACT_EMAIL", "PHONE"]
+    located = F.coalesce(*LOCATION_COLUMNS).isNotNull()
+    merged = members.groupBy("golden_id").agg(
+        F.count(F.lit(1)).alias("members"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), newest)).alias(c) for c in single],
+        F.max_by(F.struct(*LOCATION_COLUMNS), F.when(located, newest)).alias("_address"),
+        F.sum("TOTAL_ORDERS").alias("TOTAL_ORDERS"),
+        F.sum("PROJECTED_AMOUNT").alias("PROJECTED_AMOUNT"),
+    )
+    address = [F.col(f"_address.{c}").alias(c) for c in LOCATION_COLUMNS]
+    return merged.select("golden_id", "members", *single, *address, "TOTAL_ORDERS", "PROJECTED_AMOUNT")
+
+
+def merge_duplicate_vendors(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the vendors of each identity cluster into one golden record.
+
+    A vendor outside all clusters becomes a golden record of its own. The crosswalk from
+    every current vendor id to its golden id is stored beside the records.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    clusters = vendor_identity_clusters(spark, folder).select("VENDOR_ID", "cluster_id")
+    master = current_vendor_master(spark, folder).join(clusters, "VENDOR_ID", "left")
+    members = master.withColumn("golden_id", F.coalesce("cluster_id", "VENDOR_ID"))
+    warehouse.write("vendor_crosswalk", members.select("VENDOR_ID", "golden_id"))
+    warehouse.write("golden_vendors", golden_records(members))
+    return warehouse.read("golden_vendors")

@@ -14,8 +14,6 @@ from vendorvault.session import scratch_path
 from vendorvault.sources import tables
 from vendorvault.sources.warehouse import Warehouse
 
-_FEED_ORDER = ["loaded_at", "src_line", "feed_file"]
-
 
 def all_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded bronze rows plus parsed landed rows, in one shape with FEED_DAY.
@@ -23,14 +21,8 @@ def all_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     A landed row takes its file's arrival time for ``loaded_at`` and its line
     number for ``src_line``.
     """
-    loaded = ingest.loaded_feed_rows(spark, folder).select("FEED_DAY", *_FEED_ORDER, *RAW_COLUMNS)
-    landed = landing.landed_rows_with_day(spark, folder).select(
-        "FEED_DAY",
-        F.col("arrived_at").alias("loaded_at"),
-        F.col("line_no").alias("src_line"),
-        F.col("file_name").alias("feed_file"),
-        *RAW_COLUMNS,
-    )
+    loaded = ingest.loaded_feed_rows(spark, folder).select("FEED_DAY", *ingest.FEED_ORDER, *RAW_COLUMNS)
+    landed = landing.as_feed_rows(landing.landed_rows_with_day(spark, folder))
     return loaded.unionByName(landed)
 
 
@@ -58,7 +50,7 @@ def rebuild_warehouse_from_scratch(spark: SparkSession, folder: str, warehouse:
         "quarantine_vendor_feed",
         bronze_feed.filter(read_int("vendor_id").isNull()).select("feed_file", "src_line", "FEED_DAY", "vendor_id"),
     )
-    wh.write("silver_vendor_daily", ingest.cleanse_feed(bronze_feed, _FEED_ORDER), partition_by=["FEED_DAY"])
+    wh.write("silver_vendor_daily", ingest.cleanse_feed(bronze_feed), partition_by=["FEED_DAY"])
     daily = wh.read("silver_vendor_daily")
 
     wh.write("history", history_plan.seed(snapshot))

@@ -8,11 +8,12 @@ DataFrame (a freshly applied one, or the current versions only).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendorvault.functions.measures import avg_rating, distinct_count, sum_long
-from vendorvault.schema import HISTORY_COLUMNS, LOCATION_COLUMNS
+from vendorvault.plans.history_views import current_vendor_master
+from vendorvault.schema import HISTORY_COLUMNS, LOCATION_COLUMNS, OPEN_END
 from vendorvault.sources import tables
 
 
@@ -195,6 +196,26 @@ def gold_location_summary(spark: SparkSession, folder: str, history: DataFrame |
     return location_summary(_history(spark, folder, history))
 
 
+def contracts_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Contracts of current vendors, and their projected amount, in force from each day on which either may change.
+
+    Amounts are summed as decimals, so a contract that ends takes away exactly what it added.
+    """
+    master = current_vendor_master(spark, folder)
+    amount = F.coalesce(F.col("PROJECTED_AMOUNT"), F.lit(0.0)).cast("decimal(28,6)")
+    ends = (F.col("CONTRACT_END") != F.lit(OPEN_END)) & F.col("CONTRACT_END").isNotNull()
+    valid = master.filter(F.col("CONTRACT_START").isNotNull() & (~ends | (F.col("CONTRACT_END") >= F.col("CONTRACT_START"))))
+    begun = valid.select(F.col("CONTRACT_START").alias("day"), F.lit(1).alias("_n"), amount.alias("_amount"))
+    ended = valid.filter(ends).select(F.date_add("CONTRACT_END", 1).alias("day"), F.lit(-1).alias("_n"), (-amount).alias("_amount"))
+    days = begun.unionByName(ended).groupBy("day").agg(F.sum("_n").alias("_n"), F.sum("_amount").alias("_amount"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per calendar day
+    return days.select(
+        "day",
+        F.sum("_n").over(so_far).alias("contracts"),
+        F.round(F.sum("_amount").over(so_far), 2).cast("double").alias("projected_amount"),
+    )
+
+
 # Plain SQL (DuckDB dialect) stating what each report returns over the stored history, one statement per report.
 # A mean is rounded half up through its shortest decimal text, as Spark does.
 _AVG2 = "CAST(ROUND(CAST(CAST(AVG(RATING) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE)"
@@ -284,3 +305,14 @@ SELECT VENDOR_ID, VENDOR_NAME, CAST(SUM(TOTAL_ORDERS) AS BIGINT) AS TOTAL_ORDERS
        SUM(PROJECTED_AMOUNT) AS TOTAL_PROJECTED_AMOUNT, {_AVG2} AS AVG_RATING
 FROM vendor_history GROUP BY VENDOR_ID, VENDOR_NAME
 """
+
+CONTRACTS_IN_FORCE_SQL = """
+WITH m AS (
+  SELECT CONTRACT_START AS s, COALESCE(CONTRACT_END, DATE '9999-12-31') AS e, COALESCE(PROJECTED_AMOUNT, 0) AS amount
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY VENDOR_ID ORDER BY VENDOR_SK DESC) AS rn
+        FROM vendor_history WHERE IS_CURRENT = 1 AND VENDOR_ID IS NOT NULL) WHERE rn = 1
+), v AS (SELECT * FROM m WHERE s IS NOT NULL AND e >= s),
+d AS (SELECT s AS day FROM v UNION SELECT e + 1 FROM v WHERE e <> DATE '9999-12-31')
+SELECT day, COUNT(s) AS contracts, ROUND(COALESCE(SUM(amount), 0), 2) AS projected_amount
+FROM d LEFT JOIN v ON v.s <= day AND v.e >= day GROUP BY day
+"""
