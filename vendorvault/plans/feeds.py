@@ -10,6 +10,7 @@ from vendorvault.plans import landing
 from vendorvault.plans.ingest import cleanse_rows, loaded_feed_rows, with_feed_day
 from vendorvault.schema import RAW_COLUMNS, TRACKED_COLUMNS
 from vendorvault.session import checkpoint_dir
+from vendorvault.session import checkpoint_dir
 from vendorvault.sources import tables
 
 
@@ -166,11 +167,10 @@ def feed_source_quality(spark: SparkSession, folder: str) -> DataFrame:
     received = with_feed_day(loaded.unionByName(landed), mf, "file_name")
     cleansed = cleanse_rows(received, ["file_name", "FEED_DAY"]).select("file_name", "FEED_DAY", "VENDOR_ID", *TRACKED_COLUMNS)
 
-    per_combo = (
-        cleansed.filter(F.col("VENDOR_ID").isNotNull())
-        .groupBy("file_name", "FEED_DAY", "VENDOR_ID", *TRACKED_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    checkpoint_dir(spark)
+    combos = cleansed.groupBy("file_name", "FEED_DAY", "VENDOR_ID", *TRACKED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    combos = combos.checkpoint()  # rows are cleansed once, then counted in three ways
+    per_combo = combos.filter(F.col("VENDOR_ID").isNotNull())
     disputed = (
         per_combo.select("FEED_DAY", "VENDOR_ID", *TRACKED_COLUMNS)
         .distinct()
@@ -184,8 +184,8 @@ def feed_source_quality(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.sum("_n").alias("_conflicting"))
     )
     per_file = (
-        cleansed.groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("VENDOR_ID").isNull()).alias("_rejected"))
+        combos.groupBy("file_name")
+        .agg(F.sum("_n").alias("_rows"), F.sum(F.when(F.col("VENDOR_ID").isNull(), F.col("_n"))).alias("_rejected"))
         .join(
             classified.filter(F.col("_status") == "malformed").groupBy("file_name").agg(F.count(F.lit(1)).alias("_malformed")),
             "file_name",

@@ -9,6 +9,7 @@ from vendorvault.operators.components import connected_components
 from vendorvault.operators.similarity import jaccard_self_join
 from vendorvault.plans.history_views import current_vendor_master
 from vendorvault.schema import LOCATION_COLUMNS
+from vendorvault.session import checkpoint_dir
 from vendorvault.sources import tables
 from vendorvault.sources.warehouse import Warehouse
 
@@ -95,7 +96,8 @@ def vendor_merge_candidates(spark: SparkSession, folder: str, threshold: float =
     included, so a data steward can work through the strongest candidates first.
     """
     current = _current(tables.vendor_history(spark, folder))
-    pairs = near_duplicate_pairs(current, threshold)
+    checkpoint_dir(spark)
+    pairs = near_duplicate_pairs(current, threshold).checkpoint()  # searched once, read by every kind of evidence
     clusters = identity_clusters(current).select("VENDOR_ID", "cluster_id")
     ca = clusters.select(F.col("VENDOR_ID").alias("vendor_a"), F.col("cluster_id").alias("_ca"))
     cb = clusters.select(F.col("VENDOR_ID").alias("vendor_b"), F.col("cluster_id").alias("_cb"))
