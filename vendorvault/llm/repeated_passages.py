@@ -98,7 +98,7 @@ def _filter_of(seeds: DataFrame) -> np.ndarray:
     return words.view(np.uint64)
 
 
-_RUN_SQL = "doc_id long, first long, seed long, run long, size int"
+_RUN_SQL = "doc_id long, text_hash long, first long, seed long, run long, size int"
 _CONTENT_SQL = "seed long, run long, place int, n long, content binary"
 
 
@@ -117,8 +117,8 @@ def _repeated_runs(words: np.ndarray):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, cell in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                rows += [(doc_id, first, seed, run, len(content)) for first, seed, run, _, content in _filtered_runs(cell.as_py(), words)]
+            for doc_id, text_hash, cell in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+                rows += [(doc_id, text_hash, first, seed, run, len(content)) for first, seed, run, _, content in _filtered_runs(cell.as_py(), words)]
                 if len(rows) > 50_000:
                     yield _batch(rows, _RUN_SQL)
                     rows = []
@@ -203,10 +203,10 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def repeated_ranges(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Byte ranges ``doc_id, from, to`` of ``doc_id, text`` (binary) that occur elsewhere; they can overlap."""
+    """Byte ranges ``doc_id, text_hash, from, to`` of ``doc_id, text_hash, text`` (binary) that occur elsewhere; they can overlap."""
     spark = docs.sparkSession
     path = scratch_path(spark, "sampled")
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int").alias("batch")
+    batch = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(batches)).cast("int").alias("batch")
     docs.select(batch, "text").mapInArrow(_suffix_seeds, "batch int, seed long").write.partitionBy("batch").parquet(path)
     sampled, family, repeated = spark.read.schema("seed long, batch int").parquet(path), SuffixArrayFamily(spark), None
     for number in range(batches):
@@ -214,13 +214,15 @@ def repeated_ranges(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
         repeated = found if repeated is None else repeated.unionByName(found)
 
     path = scratch_path(spark, "runs")
-    docs.select("doc_id", "text").mapInArrow(_repeated_runs(_filter_of(repeated)), _RUN_SQL).write.parquet(path)
+    docs.select("doc_id", "text_hash", "text").mapInArrow(_repeated_runs(_filter_of(repeated)), _RUN_SQL).write.parquet(path)
     runs = spark.read.schema(_RUN_SQL).parquet(path)
     starts = runs.groupBy("seed").agg(F.count("*").alias("n"), F.min("run").alias("run"), F.max("run").alias("other"), F.max("size").alias("size"))
     alike = starts.filter("run = other and n > 1").select("seed", "run", F.lit(0).cast("long").alias("from"), F.col("size").cast("long").alias("to"))
     differing = docs.select("text").mapInArrow(_run_contents(_filter_of(starts.filter("run != other").select("seed"))), _CONTENT_SQL)
     compared = differing.repartition("seed").sortWithinPartitions("seed").mapInArrow(_compare_runs, _RANGE_SQL)
-    return runs.join(alike.unionByName(compared), ["seed", "run"]).select("doc_id", (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to"))
+    return runs.join(alike.unionByName(compared), ["seed", "run"]).select(
+        "doc_id", "text_hash", (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to")
+    )
 
 
 _RESULT_SQL = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
@@ -231,10 +233,14 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``, the last as UTF-8 bytes that can
     end inside a character. All copies of a passage go, the first too; what is left is not searched again.
-    A NULL text counts as empty. Ids have to be unique and not NULL.
+    A NULL text counts as empty. Every row is a text of its own, so repeated rows are copies of each
+    other; ids may repeat or be NULL.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    spans = repeated_ranges(texts, batches).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("from", "to"))).alias("ranges"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    spans = repeated_ranges(texts, batches).groupBy(F.col("doc_id").alias("span_id"), F.col("text_hash").alias("span_hash"))
+    spans = spans.agg(F.array_sort(F.collect_set(F.struct("from", "to"))).alias("ranges"))
+    same_text = F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.col("text_hash") == F.col("span_hash"))
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
@@ -246,7 +252,7 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
                 rows.append((doc_id, len(text), len(text) - len(kept), len(removed), hashlib.sha256(kept).hexdigest(), kept))
             yield _batch(rows, _RESULT_SQL)
 
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(cut, _RESULT_SQL)
+    return texts.join(spans, same_text, "left").select("doc_id", "text", "ranges").mapInArrow(cut, _RESULT_SQL)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
