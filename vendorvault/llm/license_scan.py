@@ -1,9 +1,9 @@
 """Find licence texts in documents with a positional index of their rarest words.
 
 A first pass counts in how many documents each licence word occurs. Every template is then
-looked up by its rarest words only: an occurrence in a document, less the word's place in the
-template, gives the place where the template would begin. There the template's other words are
-compared by relative position, and its key phrase has to stand complete.
+looked up by its rarest words only: where one stands in a document, less its place in the template,
+is where the template would begin. Only beginnings on which these words agree are looked at further:
+the template's other words are compared by relative position, and its key phrase has to stand complete.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ NOTICES = {
     "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 }
 LEAST_SHARE = 0.8  # of a notice's words in their places
+RARE_WORDS = 2  # of each template, by which it is looked up
 # Every ASCII character but letters and digits separates words; capitals become small.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 
@@ -63,31 +64,34 @@ def licence_templates() -> list[Template]:
 
 
 class LicenceIndex:
-    """Postings from each template's rarest words to the template and the word's place in it."""
+    """The rarest words of each template with their places in it."""
 
     def __init__(self, templates: list[Template], document_frequency: dict[bytes, int], documents: int):
-        self.postings: dict[bytes, list[tuple[Template, int]]] = {}
+        idf = lambda w: math.log((1 + documents) / (1 + document_frequency.get(w, 0)))
+        self.postings: list[tuple[Template, list[tuple[bytes, int]]]] = []
         for template in templates:
-            idf = {w: math.log((1 + documents) / (1 + document_frequency.get(w, 0))) for w in template.words}
-            keys = set(template.words[template.key_start : template.key_end])
-            rarest = min(keys, key=lambda w: (-idf[w], w))  # the key phrase is never incomplete, so one of its words finds every place
-            for place in range(template.key_start, template.key_end):
-                if template.words[place] == rarest:
-                    self.postings.setdefault(rarest, []).append((template, place))
-                    break
+            key = template.words[template.key_start : template.key_end]  # never incomplete, so its words find every place
+            rarest = sorted(set(key), key=lambda w: (-idf(w), w))[:RARE_WORDS]
+            self.postings.append((template, [(w, template.key_start + key.index(w)) for w in rarest]))
+        self.rare = {w for _, places in self.postings for w, _ in places}
 
     def places(self, words: list[bytes]) -> list[tuple[int, Template, float]]:
         """Start, template and share of words in place, for every place where a template stands."""
-        if self.postings.keys().isdisjoint(words):
+        standing: dict[bytes, list[int]] = {w: [] for w in self.rare.intersection(words)}
+        if not standing:
             return []
-        found = []
         for at, word in enumerate(words):
-            for template, place in self.postings.get(word, ()):
-                start, size = at - place, len(template.words)
+            if word in standing:
+                standing[word].append(at)
+        found = []
+        for template, rarest in self.postings:
+            if any(w not in standing for w, _ in rarest):
+                continue
+            for start in set.intersection(*({at - place for at in standing[w]} for w, place in rarest)):
                 key = words[max(start + template.key_start, 0) : start + template.key_end]
                 if tuple(key) != template.words[template.key_start : template.key_end]:
                     continue
-                share = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(template.words)) / size
+                share = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(template.words)) / len(template.words)
                 if share >= LEAST_SHARE:
                     found.append((start, template, share))
         return found
