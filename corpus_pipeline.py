@@ -25,8 +25,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the largest id of each text."""
-    return docs.join(exact_duplicates(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the largest id of each text; of rows that repeat that id too, any one."""
+    path = scratch_path(spark, "copies")
+    exact_duplicates(docs).filter("group_size > 1").write.parquet(path)
+    copies = spark.read.parquet(path)
+    rest = docs.join(copies.filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = copies.filter("kept").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    single = rest.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return single.unionByName(rest.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

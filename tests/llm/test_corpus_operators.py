@@ -61,6 +61,15 @@ def test_repeated_passages_equal_brute_force(docs, no_docs):
     assert repeated_passages.remove_repeats(no_docs).count() == 0
 
 
+def test_repeated_passages_under_repeated_and_missing_ids(spark):
+    # Made-up texts: rows that share an id keep their own spans.
+    shared, other = "".join(f"{i} " for i in range(100)), "".join(f"{i};" for i in range(500, 600))
+    rows = [(1, "a" + shared), (1, other), (None, "bc" + shared), (None, None), (2, other + "d"), (2, other + "d")]
+    found = repeated_passages.remove_repeats(spark.createDataFrame([(i, t, "") for i, t in rows], TEXTS)).collect()
+    kept = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in found)
+    assert kept == [(0, ""), (0, "bc"), (1, ""), (1, "a"), (2, ""), (2, "")]
+
+
 def test_token_counts_equal_a_unigram_tokenizer(docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -178,6 +187,18 @@ def test_licence_phrases_and_notices(spark, no_docs):
     assert license_scan.scan_licences(no_docs).count() == 0
 
 
+def test_licence_places_equal_a_search_at_every_word():
+    rng = random.Random(6)
+    templates = license_scan.licence_templates()
+    vocabulary = sorted({w for t in templates if t.base for w in t.words})
+    for frequency in ({}, {w: rng.randint(0, 9) for w in vocabulary}):
+        index = license_scan.LicenceIndex(templates, frequency, 10)
+        for _ in range(300):
+            words = rng.choices(vocabulary, k=rng.randint(0, 40))
+            found = sorted((start, t.label) for start, t, _ in index.places(words) if t.base)
+            assert found == sorted((i, t.label) for t in templates if t.base for i in range(len(words)) if tuple(words[i : i + len(t.words)]) == t.words)
+
+
 def test_quality_on_held_out_documents(spark, no_docs):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
