@@ -2,7 +2,8 @@
 
 Exact distinct counts cannot be a streaming aggregate, so the job keeps its own
 state in two small tables: the (feed day, vendor) pairs already seen and the
-running counts per day. Each micro-batch collapses its rows to per-day deltas
+running counts per day. The pairs are stored by feed day, and a batch reads only
+those of its own days. Each micro-batch collapses its rows to per-day deltas
 and per-pair rows with map-side combined aggregates, keeps only pairs never seen
 before, and writes the merged counts as a snapshot named by the batch id. Late
 files simply update their own day. A replayed batch rewrites its snapshot from
@@ -56,15 +57,15 @@ def _process(spark: SparkSession, manifest: DataFrame, out_root: str):
         deltas = rows.groupBy("feed_day").agg(
             F.count(F.lit(1)).alias("d_rows"), F.max("loaded_at").alias("d_last")
         )
-        seen = batches.read_batches(spark, out_root, "pairs", PAIRS_SCHEMA, upto=None)
-        seen = seen.join(deltas.select("feed_day"), "feed_day", "left_semi")
+        days = [r["feed_day"] for r in deltas.select("feed_day").collect()]  # one row per feed day
+        seen = batches.read_batches(spark, out_root, "pairs", PAIRS_SCHEMA).filter(F.col("feed_day").isin(days))
         fresh = (
             rows.filter(F.col("VENDOR_ID").isNotNull())
             .select("feed_day", "VENDOR_ID")
             .distinct()
             .join(seen, ["feed_day", "VENDOR_ID"], "left_anti")
         )
-        batches.write_batch(fresh, out_root, "pairs", batch_id)
+        batches.write_batch(fresh, out_root, "pairs", batch_id, partition_by="feed_day")
         fresh_counts = batches_read_one(spark, out_root, "pairs", batch_id).groupBy("feed_day").agg(
             F.count(F.lit(1)).alias("d_vendors")
         )
