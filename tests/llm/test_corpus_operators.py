@@ -102,6 +102,15 @@ def test_packed_pieces_rebuild_every_document(docs, no_docs):
     assert packing.pack_documents(no_docs, packing.default_ranks()).count() == 0
 
 
+def test_added_tokens_inside_texts_keep_their_ids(spark):
+    # Made-up texts around the vocabulary's end mark.
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n b<|endoftext|>", "<|endoftext| >", "<|<|endoftext|>|>"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = by_id(packing.pack_documents(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], TEXTS), packing.default_ranks()))
+    for i, text in enumerate(texts):
+        assert np.frombuffer(found[i]["ids"], "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_packing_pads_less_than_a_window():
     rng = random.Random(2)
     pieces = [(i, 0, np.zeros(n, "<u4"), n) for i, n in enumerate(rng.randint(1, 1023) for _ in range(200))]

@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 import itertools
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -55,6 +56,28 @@ def word_encoder(rank_file: str) -> Callable[[str], np.ndarray]:
     return encode
 
 
+def text_encoder(rank_file: str) -> Callable[[str], np.ndarray]:
+    """A word encoder that gives the vocabulary's added tokens, such as ``<|endoftext|>``, their own ids.
+
+    They are read from the ``.json`` file of the same name beside the rank file. The text between them
+    is encoded piece by piece.
+    """
+    with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as vocabulary:
+        added = {t["content"]: np.array([t["id"]], np.uint32) for t in json.load(vocabulary)["added_tokens"]}
+    encode = word_encoder(rank_file)
+    if not added:
+        return encode
+    longest_first = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
+
+    def encode_all(text: str) -> np.ndarray:
+        parts = longest_first.split(text)
+        if len(parts) == 1:
+            return encode(text)
+        return np.concatenate([added[part] if i % 2 else encode(part) for i, part in enumerate(parts)])
+
+    return encode_all
+
+
 def difference_partition(sizes: list[int], windows: int) -> list[list[int]]:
     """Spread items over ``windows`` subsets of near-equal sums; returns item numbers per subset."""
     if not sizes:
@@ -126,7 +149,7 @@ def pack_documents(docs: DataFrame, rank_file: str, separator: int = 0, capacity
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, rests = word_encoder(rank_file), []
+        encode, rests = text_encoder(rank_file), []
         sequences = itertools.count(TaskContext.get().partitionId() << 33)
         for batch in batches:
             rows: list[tuple] = []
