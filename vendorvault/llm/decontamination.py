@@ -112,24 +112,31 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, block_bytes: i
     white space are ignored. Items without id or text, and those of under 20 characters, which ordinary
     text holds by chance, are not searched. Repeated documents repeat.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    names = [field.split()[0] for field in SCHEMA.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+    return item_occurrences(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), benchmark, block_bytes)
+
+
+def item_occurrences(rows: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The same for rows of any key, a number or a string, and a text; the key takes the place of ``doc_id``."""
+    key = rows.schema[0]
+    schema = f"{key.name} {key.dataType.simpleString()}, {SCHEMA.split(', ', 1)[1]}"
+    names = [field.split()[0] for field in schema.split(", ")]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
 
     def searcher(items: list[tuple[int, str]]):
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matcher = ItemMatcher(items)
             for batch in batches:
                 found = [(doc, *hit) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True) for hit in matcher.find(plain_text(text.as_py()))]
-                columns = list(zip(*found, strict=True)) or [()] * len(kinds)
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+                types = [batch.column(0).type, *kinds]
+                columns = list(zip(*found, strict=True)) or [()] * len(types)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, types, strict=True)], names)
 
         return search
 
-    result = docs.sparkSession.createDataFrame([], SCHEMA)
+    result = rows.sparkSession.createDataFrame([], schema)
     for items in benchmark_blocks(benchmark, block_bytes):
         if items:
-            result = result.unionByName(rows.mapInArrow(searcher(items), SCHEMA))
+            result = result.unionByName(rows.mapInArrow(searcher(items), schema))
     return result
 
 

@@ -155,6 +155,16 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     )
 
 
+def first_of_group(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``key, fp`` of every row with ``first_key``, the smallest key among all rows reachable by links."""
+    distinct = rows.groupBy("fp").agg(F.min("key").alias("first_key"))
+    labels = connected_components(fingerprint_links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    named = distinct.join(labels, "fp", "left").withColumn("label", F.coalesce("label", "fp"))
+    components = named.groupBy("label").agg(F.min("first_key").alias("first_key"))
+    by_fingerprint = named.select("fp", "label").join(components, "label").select("fp", "first_key")
+    return rows.join(by_fingerprint, "fp").select("key", "fp", "first_key")
+
+
 def near_duplicate_groups(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Per document: ``doc_id, fingerprint`` (hexadecimal) and ``component_id``, the smallest id reachable by links.
 
@@ -162,13 +172,10 @@ def near_duplicate_groups(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     count as members but never name a group, unless it has no other; repeated rows repeat.
     """
     checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), fingerprint(F.col("text")).alias("fp")).checkpoint()
-    distinct = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    labels = connected_components(fingerprint_links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    named = distinct.join(labels, "fp", "left").withColumn("label", F.coalesce("label", "fp"))
-    components = named.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    by_fingerprint = named.select("fp", "label").join(components, "label").select("fp", "component_id")
-    return rows.join(by_fingerprint, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    rows = docs.select(F.col("doc_id").cast("long").alias("key"), fingerprint(F.col("text")).alias("fp")).checkpoint()
+    return first_of_group(rows, max_bits).select(
+        F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first_key").alias("component_id")
+    )
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
