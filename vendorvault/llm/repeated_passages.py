@@ -2,9 +2,9 @@
 
 Suffixes are sampled so that equal passages are sampled alike: each 200-byte window chooses the
 32 bytes in it with the smallest hash, and the suffixes that start at chosen places enter the index.
-The index is a logarithmic family of suffix arrays, sorted by the hash of their first 32 bytes. A new
-batch gets its own array, is merge-scanned against every level for suffixes that begin alike, and
-levels of equal size are merged into one of double size.
+The index is a logarithmic family of levels, each with the hashes of the suffixes' first 32 bytes and
+their counts, but no positions. A new batch gets its own level, is joined with every other one for
+suffixes that begin alike, and levels of equal size are merged into one of double size.
 
 Windows that chose one place form a run. Where all runs with a repeated start are equal, they are
 repeated throughout; where they differ, their bytes are gathered and each window is looked up.
