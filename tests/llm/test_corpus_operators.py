@@ -179,11 +179,21 @@ def test_edited_benchmark_items_are_found(spark, docs, no_docs):
     items = spark.createDataFrame([(1, item), (2, "never seen anywhere in these documents"), (3, None), (4, "a"), (None, "x")], "item_id long, text string")
     more = docs.unionByName(spark.createDataFrame([(900, edited, "")], TEXTS))
     found = {(r["doc_id"], r["item_id"]): r["distance"] for r in decontamination.contaminated_documents(more, items).collect()}
-    assert found.keys() == {(47, 1), (900, 1)} and found[47, 1] == 0 < found[900, 1] <= 3
+    short = {(i, 4) for i, t in [*texts.items(), (900, edited)] if "a" in decontamination.plain_text(t).split(" ")}
+    assert found.keys() == {(47, 1), (900, 1)} | short and found[47, 1] == 0 < found[900, 1] <= 3
+    assert all(found[hit] == 0 for hit in short)
     assert decontamination.contaminated_documents(no_docs, items).count() == 0
     assert decontamination.contaminated_documents(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    # Made-up question and texts.
+    items = spark.createDataFrame([(1, "What is 2+2?"), (2, "?!")], "item_id long, text string")
+    texts = ["what is 2 + 2", "Say: what is 2+2? Four.", "what is 2+21", "somewhat is 2+2", "what was 2+2", "somewhat is 2+2, but what is 2+2"]
+    found = decontamination.contaminated_documents(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], TEXTS), items).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 0, 0, 10), (1, 1, 0, 4, 14), (5, 1, 0, 20, 30)]
+
+
 def test_licence_phrases_and_notices(spark, no_docs):
     # Made-up licence lines.
     texts = ["Under the GNU General Public\nLicense; see MIT-License, cc  by", "cc bye apache licenses", None, "éMIT license", "mit license mit license",

@@ -3,7 +3,8 @@
 An item may occur with up to one edit in twenty characters. By the pigeonhole principle an
 occurrence with ``k`` edits holds at least one of ``k + 1`` pieces of the item unchanged. One pass
 of an Aho-Corasick automaton over the document finds the pieces; the surroundings of each hit are
-then verified with Myers' bit-parallel edit distance.
+then verified with Myers' bit-parallel edit distance. Items of under twenty characters must occur
+unchanged and as whole words.
 
 Benchmarks are read in blocks of bounded size, each matched against all documents.
 """
@@ -74,17 +75,22 @@ class ItemMatcher:
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """The closest occurrence of each item: ``item_id, distance, first_char, last_char`` in the plain text."""
         windows: dict[int, list[list[int]]] = {}
+        unchanged: dict[int, tuple[int, int, int, int]] = {}
         for end, (length, places) in self.automaton.iter(text):
             for number, place in places:
                 start, size = end + 1 - length - place, len(self.items[number][1])
                 budget = size // CHARACTERS_PER_EDIT
+                if not budget:
+                    if number not in unchanged and text[start - 1 : start] in ("", " ") and text[end + 1 : end + 2] in ("", " "):
+                        unchanged[number] = (self.items[number][0], 0, start, end)
+                    continue
                 a, b = max(0, start - budget), min(len(text), start + size + budget)
                 near = windows.setdefault(number, [])
                 if near and a <= near[-1][1] and a >= near[-1][0]:
                     near[-1][1] = max(near[-1][1], b)
                 else:
                     near.append([a, b])
-        found = []
+        found = list(unchanged.values())
         for number, near in windows.items():
             item_id, item = self.items[number]
             distance, first, last = min((d, a, a + e) for a, b in near for d, e in [myers_best(item, text[a:b])])
@@ -95,22 +101,23 @@ class ItemMatcher:
 
 
 def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's items as plain text, in blocks of about ``block_bytes``; items of under 20 characters are left out."""
+    """The benchmark's items as plain text, in blocks of about ``block_bytes``; items without letters and digits are left out."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna().distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes)
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         plain = sorted((r["item_id"], plain_text(r["text"])) for r in rows)
-        yield [(i, t) for i, t in plain if len(t) >= CHARACTERS_PER_EDIT]
+        yield [(i, t) for i, t in plain if t]
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document and benchmark item in it, with the closest occurrence.
 
     Documents without any item have no row; NULL and empty texts hold none. Case, punctuation and
-    white space are ignored. Items without id or text, and those of under 20 characters, which ordinary
-    text holds by chance, are not searched. Repeated documents repeat.
+    white space are ignored. Items of under 20 characters are found only unchanged and as whole words; one
+    that is a common word is found in every text with that word. Items without id, letters and digits are
+    not searched. Repeated documents repeat.
     """
     return item_occurrences(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), benchmark, block_bytes)
 
