@@ -23,3 +23,17 @@ def sum_long(c: str) -> Column:
 def distinct_count(c: str) -> Column:
     """Number of distinct non-NULL values."""
     return F.count_distinct(F.col(c))
+
+
+def vendor_bucket() -> Column:
+    """Which stretch of vendor ids a row belongs to; each has bitmaps of its own. NULL ids form one more."""
+    return F.bitmap_bucket_number("VENDOR_ID").alias("_bucket")
+
+
+def vendor_set(only: Column | None = None) -> Column:
+    """Bitmap of the distinct vendors in one ``vendor_bucket``, counted by ``bitmap_count`` and merged by ``bitmap_or_agg``.
+
+    Rows without an id, and those for which ``only`` does not hold, are left out.
+    """
+    place = F.bitmap_bit_position("VENDOR_ID")
+    return F.bitmap_construct_agg(place if only is None else F.when(only, place))

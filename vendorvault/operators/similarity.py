@@ -10,7 +10,6 @@ is exact: no qualifying pair is lost and none is invented.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,8 +101,3 @@ def _all_eq(left: DataFrame, right: DataFrame, block: list[str], prefix: str):
     for c in block:
         cond = cond & (left[c] == right[f"{prefix}{c}"])
     return cond
-
-
-def min_prefix(size: int, threshold: float) -> int:
-    """Prefix length that guarantees a shared token for any qualifying pair."""
-    return size - math.ceil(size * threshold - 1e-9) + 1

@@ -10,7 +10,6 @@ from vendorvault.plans import landing
 from vendorvault.plans.ingest import cleanse_rows, loaded_feed_rows, with_feed_day
 from vendorvault.schema import RAW_COLUMNS, TRACKED_COLUMNS
 from vendorvault.session import checkpoint_dir
-from vendorvault.session import checkpoint_dir
 from vendorvault.sources import tables
 
 

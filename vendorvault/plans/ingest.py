@@ -45,8 +45,7 @@ def cleanse_snapshot(raw: DataFrame) -> DataFrame:
 def with_feed_day(feed_raw: DataFrame, manifest: DataFrame, file_col: str = "feed_file") -> DataFrame:
     """Attach FEED_DAY from the manifest entry of each row's file.
 
-    The manifest has one small row per file, so it is broadcast behind a row-count
-    check; a file missing from the manifest falls back to the date in its name.
+    A file missing from the manifest falls back to the date in its name.
     """
     days = manifest.select(F.col("file_name").alias("_mf_file"), F.col("feed_day").alias("_mf_day"))
     from_name = F.try_to_date(F.regexp_extract(F.col(file_col), _FILE_DAY, 1), "yyyyMMdd")

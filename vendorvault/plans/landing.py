@@ -4,8 +4,7 @@ The files may reorder, upper-case, add or drop header columns, so fields map to
 vendor columns by header name, never by position. Parsing is done with regular
 expressions inside Spark: one whole-line pattern decides whether a line is well
 formed, and one field pattern splits it. Each file's header is a single small
-row, broadcast behind a row-count check, so the lines of a huge file are never
-shuffled to meet their header.
+row that is joined to the file's lines.
 """
 
 from __future__ import annotations

@@ -47,11 +47,6 @@ def dq_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Keys occurring on more than one row of ``df`` (for any layer)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("count")).filter(F.col("count") > 1)
-
-
 def dq_layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows, cleansed rows and rejected rows of the snapshot."""
     raw = tables.vendor_master_raw(spark, folder)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vendorvault.functions.measures import avg_rating, distinct_count, sum_long
+from vendorvault.functions.measures import avg_rating, distinct_count, sum_long, vendor_bucket, vendor_set
 from vendorvault.plans.history_views import current_vendor_master
 from vendorvault.schema import HISTORY_COLUMNS, LOCATION_COLUMNS, OPEN_END
 from vendorvault.sources import tables
@@ -22,13 +22,22 @@ def _history(spark: SparkSession, folder: str | None, history: DataFrame | None)
 
 
 def _kpis(h: DataFrame) -> DataFrame:
-    active = F.when(F.col("TOTAL_ORDERS") > 0, F.col("VENDOR_ID"))
-    return h.agg(
-        distinct_count("VENDOR_ID").alias("TOTAL_VENDORS"),
-        F.count_distinct(active).alias("ACTIVE_VENDORS"),
-        sum_long("TOTAL_ORDERS").alias("TOTAL_ORDERS"),
-        F.sum("PROJECTED_AMOUNT").alias("TOTAL_PROJECTED_AMOUNT"),
-        avg_rating().alias("AVG_RATING"),
+    """Both vendor counts come from bitmaps built in one pass, instead of a copy of every row for each count."""
+    is_active = F.col("TOTAL_ORDERS") > 0
+    parts = h.groupBy(vendor_bucket()).agg(
+        F.bitmap_count(vendor_set()).alias("_vendors"),
+        F.bitmap_count(vendor_set(is_active)).alias("_active"),
+        sum_long("TOTAL_ORDERS").alias("_orders"),
+        F.sum("PROJECTED_AMOUNT").alias("_amount"),
+        F.sum("RATING").alias("_rating"),
+        F.count("RATING").alias("_rated"),
+    )
+    return parts.agg(
+        F.coalesce(F.sum("_vendors"), F.lit(0)).cast("bigint").alias("TOTAL_VENDORS"),
+        F.coalesce(F.sum("_active"), F.lit(0)).cast("bigint").alias("ACTIVE_VENDORS"),
+        F.sum("_orders").alias("TOTAL_ORDERS"),
+        F.sum("_amount").alias("TOTAL_PROJECTED_AMOUNT"),
+        F.round(F.try_divide(F.sum("_rating"), F.sum("_rated")), 2).alias("AVG_RATING"),
     )
 
 
@@ -68,6 +77,26 @@ def location_performance(spark: SparkSession, folder: str, history: DataFrame |
     return summary.orderBy(F.col("TOTAL_ORDERS").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in LOCATION_COLUMNS])
 
 
+def vendor_counts_by_region(spark: SparkSession, folder: str, history: DataFrame | None = None) -> DataFrame:
+    """Distinct vendors per city, per state, per country and overall, over all versions.
+
+    A vendor that moved inside a country counts once for the country, so counts of cities do not add up.
+    The history is read once: vendor sets of cities are merged into those of states, and these further
+    up. ``level`` tells a total from a row whose state or city is NULL.
+    """
+    sets = _history(spark, folder, history).groupBy("COUNTRY", "STATE", "CITY", vendor_bucket()).agg(vendor_set().alias("_set"))
+    found, keys = None, ["COUNTRY", "STATE", "CITY"]
+    for level in ("city", "state", "country", "all"):
+        if level != "city":
+            keys = keys[:-1]
+            sets = sets.groupBy(*keys, "_bucket").agg(F.bitmap_or_agg("_set").alias("_set"))
+        counted = sets.groupBy(*keys).agg(F.sum(F.bitmap_count("_set")).alias("TOTAL_VENDORS"))
+        places = [F.col(c) if c in keys else F.lit(None).cast("string").alias(c) for c in ("COUNTRY", "STATE", "CITY")]
+        rows = counted.select(F.lit(level).alias("level"), *places, F.coalesce("TOTAL_VENDORS", F.lit(0)).cast("bigint").alias("TOTAL_VENDORS"))
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
 def top_locations(spark: SparkSession, folder: str, history: DataFrame | None = None) -> DataFrame:
     """The ten locations with the most distinct vendors; ties by city, state, country."""
     h = _history(spark, folder, history)
@@ -199,21 +228,31 @@ def gold_location_summary(spark: SparkSession, folder: str, history: DataFrame |
 def contracts_in_force(spark: SparkSession, folder: str) -> DataFrame:
     """Contracts of current vendors, and their projected amount, in force from each day on which either may change.
 
-    Amounts are summed as decimals, so a contract that ends takes away exactly what it added.
+    Amounts are summed as decimals, so a contract that ends takes away exactly what it added. Amounts
+    of 10^22 and more, which no decimal holds to the cent, are summed as doubles beside them while such
+    a contract is in force; an infinite amount makes the sum infinite for as long as it lasts.
     """
-    master = current_vendor_master(spark, folder)
-    amount = F.coalesce(F.col("PROJECTED_AMOUNT"), F.lit(0.0)).cast("decimal(28,6)")
+    return amounts_in_force(current_vendor_master(spark, folder))
+
+
+def amounts_in_force(master: DataFrame) -> DataFrame:
+    """``contracts_in_force`` for the given master records."""
+    given = F.coalesce(F.col("PROJECTED_AMOUNT"), F.lit(0.0))
+    infinite, huge = F.abs(given) == float("inf"), F.abs(given) >= 1e22
+    amount = F.when(~huge, given).otherwise(0.0).cast("decimal(28,6)")
+    endless = F.when(infinite, F.signum(given)).otherwise(0.0)
+    rough = F.when(huge & ~infinite, given).otherwise(0.0)
     ends = (F.col("CONTRACT_END") != F.lit(OPEN_END)) & F.col("CONTRACT_END").isNotNull()
     valid = master.filter(F.col("CONTRACT_START").isNotNull() & (~ends | (F.col("CONTRACT_END") >= F.col("CONTRACT_START"))))
-    begun = valid.select(F.col("CONTRACT_START").alias("day"), F.lit(1).alias("_n"), amount.alias("_amount"))
-    ended = valid.filter(ends).select(F.date_add("CONTRACT_END", 1).alias("day"), F.lit(-1).alias("_n"), (-amount).alias("_amount"))
-    days = begun.unionByName(ended).groupBy("day").agg(F.sum("_n").alias("_n"), F.sum("_amount").alias("_amount"))
+    counted = {"_n": F.lit(1), "_amount": amount, "_huge": (rough != 0).cast("int"), "_rough": rough, "_endless": endless}
+    begun = valid.select(F.col("CONTRACT_START").alias("day"), *[c.alias(name) for name, c in counted.items()])
+    ended = valid.filter(ends).select(F.date_add("CONTRACT_END", 1).alias("day"), *[(-c).alias(name) for name, c in counted.items()])
+    days = begun.unionByName(ended).groupBy("day").agg(*[F.sum(name).alias(name) for name in counted])
     so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per calendar day
-    return days.select(
-        "day",
-        F.sum("_n").over(so_far).alias("contracts"),
-        F.round(F.sum("_amount").over(so_far), 2).cast("double").alias("projected_amount"),
-    )
+    now = days.select("day", *[F.sum(name).over(so_far).alias(name) for name in counted])
+    exact = F.round("_amount", 2).cast("double")
+    amount = F.when(F.col("_endless") != 0, F.col("_endless") * float("inf")).when(F.col("_huge") > 0, exact + F.col("_rough")).otherwise(exact)
+    return now.select("day", F.col("_n").alias("contracts"), amount.alias("projected_amount"))
 
 
 # Plain SQL (DuckDB dialect) stating what each report returns over the stored history, one statement per report.
@@ -247,6 +286,12 @@ ORDER BY TOTAL_ORDERS DESC NULLS LAST, CITY NULLS FIRST, STATE NULLS FIRST, COUN
 
 GOLD_LOCATION_SUMMARY_SQL = LOCATION_PERFORMANCE_SQL
 
+VENDOR_COUNTS_BY_REGION_SQL = """
+SELECT CASE GROUPING(COUNTRY, STATE, CITY) WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'country' ELSE 'all' END AS level,
+       COUNTRY, STATE, CITY, COUNT(DISTINCT VENDOR_ID) AS TOTAL_VENDORS
+FROM vendor_history GROUP BY ROLLUP (COUNTRY, STATE, CITY)
+"""
+
 TOP_LOCATIONS_SQL = """
 SELECT CITY || ', ' || STATE AS LOCATION, TOTAL_VENDORS FROM (
   SELECT CITY, STATE, COUNTRY, COUNT(DISTINCT VENDOR_ID) AS TOTAL_VENDORS

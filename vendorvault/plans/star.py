@@ -45,9 +45,8 @@ def contract_date_dimension_of(h: DataFrame) -> DataFrame:
 
 
 def _first_keys(dim: DataFrame, natural: list[str], key: str) -> DataFrame:
-    """Smallest key per distinct natural value, broadcast when the value count allows."""
-    firsts = dim.groupBy(*natural).agg(F.min(key).alias(key))
-    return firsts
+    """Smallest key per distinct natural value."""
+    return dim.groupBy(*natural).agg(F.min(key).alias(key))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, natural: list[str]) -> DataFrame:
@@ -169,14 +168,23 @@ def build_star_schema(spark: SparkSession, folder: str, warehouse: Warehouse | N
     return store_star(warehouse or Warehouse.scratch(spark), h)["fact_vendor"]
 
 
+def _used_rows(dimension: DataFrame, fact: DataFrame, key: str) -> DataFrame:
+    """The dimension rows that facts point at: one per distinct value, where the dimension has one per version."""
+    return dimension.join(fact.select(key).distinct(), key, "left_semi")
+
+
 def vendor_detail(star: dict[str, DataFrame]) -> DataFrame:
-    """Flatten the star: each fact row with the 13 vendor columns of its history row."""
+    """Flatten the star: each fact row with the 13 vendor columns of its history row.
+
+    Locations and contract dates are first reduced to the keys that facts use. What is left is
+    short, so a location that a third of all facts share is joined without moving them to one task.
+    """
     fact = star["fact_vendor"]
     vendor = star["dim_vendor"].select(
         F.col("VENDOR_SK").alias("_v_sk"), "VENDOR_NAME", "CONTACT_NAME", "CONTACT_EMAIL", "PHONE"
     )
-    loc = star["dim_location"].select(F.col("LOCATION_SK").alias("_l_sk"), *LOCATION_COLUMNS)
-    dates = star["dim_contract_dates"].select(F.col("DATE_SK").alias("_d_sk"), "CONTRACT_START", "CONTRACT_END")
+    loc = _used_rows(star["dim_location"], fact, "LOCATION_SK").select(F.col("LOCATION_SK").alias("_l_sk"), *LOCATION_COLUMNS)
+    dates = _used_rows(star["dim_contract_dates"], fact, "DATE_SK").select(F.col("DATE_SK").alias("_d_sk"), "CONTRACT_START", "CONTRACT_END")
     joined = (
         fact.join(vendor, fact["VENDOR_SK"] == vendor["_v_sk"], "inner")
         .join(loc, fact["LOCATION_SK"] == loc["_l_sk"], "left")
