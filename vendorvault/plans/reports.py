@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vendorvault.functions.measures import avg_rating, distinct_count, sum_long, vendor_bucket, vendor_set
+from vendorvault.functions.measures import avg_rating, distinct_count, exact_parts, exact_total, sum_long, vendor_bucket, vendor_set
 from vendorvault.plans.history_views import current_vendor_master
+from vendorvault.plans.ingest import cleansed_loaded_feed
 from vendorvault.schema import HISTORY_COLUMNS, LOCATION_COLUMNS, OPEN_END
 from vendorvault.sources import tables
 
@@ -237,22 +238,55 @@ def contracts_in_force(spark: SparkSession, folder: str) -> DataFrame:
 
 def amounts_in_force(master: DataFrame) -> DataFrame:
     """``contracts_in_force`` for the given master records."""
-    given = F.coalesce(F.col("PROJECTED_AMOUNT"), F.lit(0.0))
-    infinite, huge = F.abs(given) == float("inf"), F.abs(given) >= 1e22
-    amount = F.when(~huge, given).otherwise(0.0).cast("decimal(28,6)")
-    endless = F.when(infinite, F.signum(given)).otherwise(0.0)
-    rough = F.when(huge & ~infinite, given).otherwise(0.0)
     ends = (F.col("CONTRACT_END") != F.lit(OPEN_END)) & F.col("CONTRACT_END").isNotNull()
     valid = master.filter(F.col("CONTRACT_START").isNotNull() & (~ends | (F.col("CONTRACT_END") >= F.col("CONTRACT_START"))))
-    counted = {"_n": F.lit(1), "_amount": amount, "_huge": (rough != 0).cast("int"), "_rough": rough, "_endless": endless}
+    counted = {"_n": F.lit(1), **exact_parts("PROJECTED_AMOUNT")}
     begun = valid.select(F.col("CONTRACT_START").alias("day"), *[c.alias(name) for name, c in counted.items()])
     ended = valid.filter(ends).select(F.date_add("CONTRACT_END", 1).alias("day"), *[(-c).alias(name) for name, c in counted.items()])
     days = begun.unionByName(ended).groupBy("day").agg(*[F.sum(name).alias(name) for name in counted])
     so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per calendar day
     now = days.select("day", *[F.sum(name).over(so_far).alias(name) for name in counted])
-    exact = F.round("_amount", 2).cast("double")
-    amount = F.when(F.col("_endless") != 0, F.col("_endless") * float("inf")).when(F.col("_huge") > 0, exact + F.col("_rough")).otherwise(exact)
-    return now.select("day", F.col("_n").alias("contracts"), amount.alias("projected_amount"))
+    return now.select("day", F.col("_n").alias("contracts"), F.round(exact_total("PROJECTED_AMOUNT"), 2).alias("projected_amount"))
+
+
+def kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline KPIs as they stood on each feed day, from the measures that each vendor last reported."""
+    return kpis_by_day(current_vendor_master(spark, folder), cleansed_loaded_feed(spark, folder))
+
+
+def kpis_by_day(master: DataFrame, feed: DataFrame) -> DataFrame:
+    """KPIs per FEED_DAY over all vendors of ``master`` and those of ``feed`` up to that day.
+
+    A vendor's orders, amount and rating come from its latest feed row, or from ``master`` before it
+    has one. Each row is turned into what it changes about the totals, and the changes are added up
+    by day, so no day's vendors are gathered again for the next one.
+    """
+    measures = ["TOTAL_ORDERS", "PROJECTED_AMOUNT", "RATING"]
+    start = F.lit("0001-01-01").cast("date")
+    rows = feed.select("FEED_DAY", "VENDOR_ID", *measures).unionByName(master.select(start.alias("FEED_DAY"), "VENDOR_ID", *measures))
+    counted = {
+        "_vendors": F.lit(1),
+        "_active": F.coalesce((F.col("TOTAL_ORDERS") > 0).cast("int"), F.lit(0)),
+        "_orders": F.coalesce(F.col("TOTAL_ORDERS").cast("bigint"), F.lit(0)),
+        **{f"_known_{c}": F.col(c).isNotNull().cast("int") for c in measures},
+        **exact_parts("PROJECTED_AMOUNT"),
+        **exact_parts("RATING"),
+    }
+    before = Window.partitionBy("VENDOR_ID").orderBy("FEED_DAY")
+    valued = rows.select("FEED_DAY", "VENDOR_ID", *[c.alias(name) for name, c in counted.items()])
+    changes = valued.select("FEED_DAY", *[(F.col(n) - F.coalesce(F.lag(n).over(before), F.lit(0))).alias(n) for n in counted])
+    days = changes.groupBy("FEED_DAY").agg(*[F.sum(n).alias(n) for n in counted])
+    so_far = Window.orderBy("FEED_DAY").rowsBetween(Window.unboundedPreceding, 0)  # one row per feed day
+    now = days.select("FEED_DAY", *[F.sum(n).over(so_far).alias(n) for n in counted]).filter(F.col("FEED_DAY") != start)
+    known = lambda c, value: F.when(F.col(f"_known_{c}") > 0, value)
+    return now.select(
+        "FEED_DAY",
+        F.col("_vendors").alias("TOTAL_VENDORS"),
+        F.col("_active").alias("ACTIVE_VENDORS"),
+        known("TOTAL_ORDERS", F.col("_orders")).alias("TOTAL_ORDERS"),
+        known("PROJECTED_AMOUNT", exact_total("PROJECTED_AMOUNT")).alias("TOTAL_PROJECTED_AMOUNT"),
+        known("RATING", F.round(exact_total("RATING") / F.col("_known_RATING"), 2)).alias("AVG_RATING"),
+    )
 
 
 # Plain SQL (DuckDB dialect) stating what each report returns over the stored history, one statement per report.

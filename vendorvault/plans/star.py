@@ -16,10 +16,18 @@ from pyspark.sql import functions as F
 
 from vendorvault.operators.numbering import number_rows
 from vendorvault.plans import reports
+from vendorvault.plans.history import apply_daily_changes
 from vendorvault.schema import LOCATION_COLUMNS, VENDOR_COLUMNS
 from vendorvault.sources import tables
 from vendorvault.sources.warehouse import Warehouse
 
+# Key of each dimension without repeats, its table and its columns.
+DISTINCT_DIMENSIONS = {
+    "VENDOR_SK": ("distinct_vendor", ["VENDOR_ID", "VENDOR_NAME", "CONTACT_NAME", "CONTACT_EMAIL", "PHONE"]),
+    "LOCATION_SK": ("distinct_location", LOCATION_COLUMNS),
+    "DATE_SK": ("distinct_contract_dates", ["CONTRACT_START", "CONTRACT_END"]),
+}
+MEASURES = ["TOTAL_ORDERS", "PROJECTED_AMOUNT", "RATING"]
 
 
 def _numbered_history(h: DataFrame) -> DataFrame:
@@ -127,17 +135,40 @@ def build_distinct_star(spark: SparkSession, folder: str, warehouse: Warehouse |
     history = tables.vendor_history(spark, folder).drop("VENDOR_SK")
     warehouse = warehouse or Warehouse.scratch(spark)
     stored = {}
-    for key, table, columns in (
-        ("VENDOR_SK", "distinct_vendor", ["VENDOR_ID", "VENDOR_NAME", "CONTACT_NAME", "CONTACT_EMAIL", "PHONE"]),
-        ("LOCATION_SK", "distinct_location", LOCATION_COLUMNS),
-        ("DATE_SK", "distinct_contract_dates", ["CONTRACT_START", "CONTRACT_END"]),
-    ):
+    for key, (table, columns) in DISTINCT_DIMENSIONS.items():
         warehouse.write(table, build_dimension(history, columns, key))
         stored[key] = warehouse.read(table)
-    warehouse.write("distinct_fact", build_fact(history, stored, ["TOTAL_ORDERS", "PROJECTED_AMOUNT", "RATING"], "FACT_SK"))
+    warehouse.write("distinct_fact", build_fact(history, stored, MEASURES, "FACT_SK"))
     return warehouse.read("distinct_fact")
 
 
+def extend_dimension(stored: DataFrame, df: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """``stored`` and, numbered after its largest key in their order, the combinations of ``columns`` that it lacks."""
+    new = df.select(*columns).distinct().subtract(stored.select(*columns))
+    largest = stored.agg(F.max(key)).first()[0] or 0
+    return stored.select(key, *columns).unionByName(number_rows(new, columns, key, largest + 1).select(key, *columns))
+
+
+def refresh_distinct_star(warehouse: Warehouse, history: DataFrame) -> DataFrame:
+    """Bring the stored distinct star up to date with ``history``; rows that it holds keep their keys.
+
+    Each table is stored as its next version. Refreshing again from the same history adds nothing.
+    """
+    history = history.drop("VENDOR_SK")
+    for key, (table, columns) in DISTINCT_DIMENSIONS.items():
+        warehouse.write(table, extend_dimension(warehouse.read(table), history, columns, key))
+        history = _null_safe_join(history, warehouse.read(table), columns)
+    warehouse.write("distinct_fact", extend_dimension(warehouse.read("distinct_fact"), history, [*DISTINCT_DIMENSIONS, *MEASURES], "FACT_SK"))
+    return warehouse.read("distinct_fact")
+
+
+def refresh_star_keeping_keys(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Apply the loaded feed and refresh the distinct star, so that keys saved in reports and extracts stay valid."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    build_distinct_star(spark, folder, warehouse)
+    return refresh_distinct_star(warehouse, apply_daily_changes(spark, folder, warehouse))
+
+
 # Plain SQL (DuckDB dialect) stating what build_distinct_star returns.
 BUILD_DISTINCT_STAR_SQL = """
 WITH k AS (
