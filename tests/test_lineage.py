@@ -130,6 +130,7 @@ def test_refreshed_star_keeps_its_keys(spark, folder_name):
     again = star.refresh_distinct_star(wh, wh.read("history"))
     assert as_multiset(again.collect()) == as_multiset(wh.read("distinct_fact", 2).collect())
     # New facts are numbered in the order of their refreshed keys and measures.
-    added = sorted((r for r in fact.collect() if r["FACT_SK"] > wh.read("distinct_fact", 1).count()), key=lambda r: r["FACT_SK"])
+    before = wh.read("distinct_fact", 1).count()
+    added = sorted((r for r in fact.collect() if r["FACT_SK"] > before), key=lambda r: r["FACT_SK"])
     order = [tuple((v is not None, v) for v in tuple(r)[1:]) for r in added]
     assert order == sorted(order)
