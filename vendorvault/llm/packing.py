@@ -29,28 +29,40 @@ from pyspark.sql import functions as F
 
 CAPACITY = 1024
 GROUP = 512  # document rests that are packed together
-CACHED_WORDS = 400_000
+REMEMBERED_WORDS, REMEMBERED_LENGTH, REMEMBERED_IDS = 400_000, 40, 8  # about 180 MB at most
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space between white space and more white space (or the end) belongs to a longer piece.
 _INNER_SPACE = re.compile(r"\s (?:\s|$)")
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+class WordIds(dict):
+    """Token ids of words behind a space. Only short words are remembered, so that texts without spaces cannot fill the memory."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> list[int]:
+        ids = self.encode(" " + word)
+        if len(word) <= REMEMBERED_LENGTH and len(ids) <= REMEMBERED_IDS:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 def word_encoder(rank_file: str) -> Callable[[str], np.ndarray]:
     """An encoder that splits at single spaces, which this split pattern never crosses, and remembers words."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     plain = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    known: dict[str, list[int]] = {}
+    known = WordIds(plain)
 
     def encode(text: str) -> np.ndarray:
         if _INNER_SPACE.search(text):
             return np.array(plain(text), np.uint32)
         first, *words = text.split(" ")
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = plain(" " + word)
         return np.fromiter(itertools.chain(plain(first), itertools.chain.from_iterable(map(known.__getitem__, words))), np.uint32)
 
     return encode

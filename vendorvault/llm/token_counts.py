@@ -5,7 +5,7 @@ programming keeps the best score up to there and its number of pieces. As in the
 piece that starts first wins a tie, a character that is no piece itself scores ten less than
 the worst piece, and such characters count as their UTF-8 bytes.
 
-No piece crosses a line end or the start of a word, so every distinct word is segmented once and remembered.
+No piece crosses a line end or the start of a word, so short words are segmented once and remembered.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import itertools
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 300_000
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 300_000, 40  # about 130 MB at most
 SPACE = "▁"  # stands for a space in the vocabulary
 UNKNOWN_PENALTY = 10
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
@@ -35,11 +35,27 @@ def read_pieces(model_file: str) -> dict[str, float]:
     return {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size()) if not any(f(i) for f in special)}
 
 
+class Segmented(dict):
+    """Pieces and score of words. Only short words are remembered, so that texts without spaces cannot fill the memory."""
+
+    def __init__(self, segment: Callable[[str], tuple[int, float]]):
+        super().__init__()
+        self.segment = segment
+
+    def __missing__(self, word: str) -> tuple[int, float]:
+        found = self.segment(word)
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+
 class PieceCounter:
     """Number of pieces and score of the best segmentation under ``pieces``."""
 
     def __init__(self, pieces: dict[str, float]):
-        self.known: dict[str, tuple[int, float]] = {}
+        self.known = Segmented(self.segment)
         self.characters = {p for p in pieces if len(p) == 1}
         self.unknown = min(pieces.values()) - UNKNOWN_PENALTY
         self.automaton = ahocorasick.Automaton()
@@ -74,10 +90,6 @@ class PieceCounter:
             return 0, 0.0
         marked = SPACE + text.replace(" ", SPACE)
         words = _WORDS.findall(marked) if self.by_word else [marked]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = self.segment(word)
         found = list(map(self.known.__getitem__, words))
         return sum(n for n, _ in found), sum(score for _, score in found)
 
