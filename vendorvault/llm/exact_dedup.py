@@ -2,9 +2,10 @@
 
 Each input split first folds its own copies, so a text held by a third of all rows reaches
 the shuffle once per split. The folded records are then partitioned by hash; every bucket is
-read into an open-addressing table that compares whole texts. Texts for which a bucket's
-table has no room are spilled to files in the shared checkpoint folder and partitioned anew,
-by another hash and into more buckets, until every bucket fits.
+read into an open-addressing table that compares whole texts. There are as many buckets as
+the measured bytes need for each to fill half a table, so one pass settles nearly all texts whatever
+the size of the input. Texts for which a bucket's table has no room are spilled to files in the
+shared checkpoint folder and partitioned anew, by another hash and into more buckets.
 """
 
 from __future__ import annotations
@@ -108,15 +109,16 @@ def content_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame
         F.col("doc_id").cast("long").alias("doc_id"), F.lit(1).cast("long").alias("copies"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     ).mapInArrow(_fold_split(table_bytes), _RECORD_SQL)
     settled, level = None, 0
+    buckets, rest = int(spark.conf.get("spark.sql.shuffle.partitions", "200")), docs.select("text")
     while True:
-        bucket = F.xxhash64("text", F.lit(level))
-        buckets = records.repartition(bucket) if not level else records.repartition(8 * 4**level, bucket)
+        size = rest.agg(F.sum(F.octet_length("text") + 100)).first()[0] or 0
+        buckets = max(buckets, 2 * size // table_bytes) if not level else max(2 * buckets, 4 * size // table_bytes)
         path = scratch_path(spark, f"grace-{level}")
-        buckets.mapInArrow(_settle_bucket(table_bytes), _RECORD_SQL).write.parquet(path)
+        records.repartition(buckets, F.xxhash64("text", F.lit(level))).mapInArrow(_settle_bucket(table_bytes), _RECORD_SQL).write.parquet(path)
         found = spark.read.schema(_RECORD_SQL).parquet(path)
         done = found.filter("settled").select(F.col("sha256").alias("text_sha256"), F.col("doc_id").alias("keep_id"), F.col("copies").alias("group_size"))
         settled = done if settled is None else settled.unionByName(done)
-        records = found.filter("not settled")
+        records = rest = found.filter("not settled")
         if records.isEmpty():
             return settled
         level += 1
