@@ -102,12 +102,12 @@ class ItemMatcher:
 
 def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[int, str]]]:
     """The benchmark's items as plain text, in blocks of about ``block_bytes``; items without letters and digits are left out."""
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna().distinct()
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter(F.col("text").isNotNull()).distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes)
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        plain = sorted((r["item_id"], plain_text(r["text"])) for r in rows)
+        plain = sorted(((r["item_id"], plain_text(r["text"])) for r in rows), key=lambda item: (item[0] is None, item))
         yield [(i, t) for i, t in plain if t]
 
 
@@ -116,8 +116,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, block_bytes: i
 
     Documents without any item have no row; NULL and empty texts hold none. Case, punctuation and
     white space are ignored. Items of under 20 characters are found only unchanged and as whole words; one
-    that is a common word is found in every text with that word. Items without id, letters and digits are
-    not searched. Repeated documents repeat.
+    that is a common word is found in every text with that word. Items without letters and digits are
+    not searched; those without an id are found under a NULL one. Repeated documents repeat.
     """
     return item_occurrences(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), benchmark, block_bytes)
 
