@@ -5,8 +5,8 @@ fourth byte; each also sees whether its eight bytes occurred up to 24 bytes befo
 tells repetition. Filter answers are max-pooled inside overlapping chunks of 256 bytes that
 cover the document, and the mean and the maximum over its chunks give one probability.
 
-Training is bounded: at most ``max_rows`` labelled documents, picked by a hash of their id,
-and ``CHUNKS_PER_DOCUMENT`` evenly spread pieces of each. Scoring has no bound.
+Training is bounded: at most ``max_rows`` labelled documents of at most ``max_bytes`` each, picked by
+a hash of their id. They are learnt from whole. Scoring has no bound.
 """
 
 from __future__ import annotations
@@ -15,13 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WIDTH, STEP, ECHO_LAGS = 8, 4, range(1, 25)
 HALF_CHUNK = 32  # filter positions in half a chunk: 128 bytes
 PIECE = 2 * HALF_CHUNK * STEP
-CHUNKS_PER_DOCUMENT = 12
 FILTERS = 16
 THRESHOLD = 0.3
 
@@ -76,10 +75,8 @@ def pool_chunks(responses: np.ndarray) -> np.ndarray:
 
 
 def training_pieces(text: bytes) -> list[bytes]:
-    """Up to ``CHUNKS_PER_DOCUMENT`` evenly spread pieces of a text; a short text is one piece."""
-    n = min(CHUNKS_PER_DOCUMENT, max(1, len(text) // PIECE))
-    starts = np.linspace(0, max(len(text) - PIECE - WIDTH, 0), n).astype(int)
-    return [text[s : s + PIECE + WIDTH] for s in starts]
+    """The pieces that make up a text, one after another; a short text is one piece."""
+    return [text[s : s + PIECE + WIDTH] for s in range(0, max(len(text) - WIDTH, 1), PIECE)]
 
 
 def train_network(documents: list[list[bytes]], labels: list[int], steps: int = 480, seed: int = 7) -> QualityNetwork:
@@ -140,27 +137,26 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) -> QualityNetwork:
-    """Train on at most ``max_rows`` labelled documents outside the held-out fifth.
+def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, max_bytes: int = 200_000) -> QualityNetwork:
+    """Train on at most ``max_rows`` labelled documents outside the held-out fifth, each of at most ``max_bytes``.
 
-    Rows without an id or label are skipped. Only bounded pieces of the sampled texts
-    reach the driver.
+    Rows without an id or label are skipped, and so are longer texts. Of documents that share an id, one
+    is learnt from, so no more than ``max_rows`` texts reach the driver.
     """
     chosen = (
         labels.select("doc_id", F.col("quality").cast("int").alias("quality"))
         .filter(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
+        .groupBy("doc_id")
+        .agg(F.max("quality").alias("quality"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-
-    @F.pandas_udf("array<binary>")
-    def pieces(text: pd.Series) -> pd.Series:
-        return text.map(lambda x: training_pieces(bytes(x)))
-
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", pieces("text").alias("pieces")).collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["pieces"]))
-    return train_network([[bytes(p) for p in r["pieces"]] for r in rows], [r["quality"] for r in rows])
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).filter(F.octet_length("text") <= max_bytes)
+    one_of_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), "text")
+    labelled = texts.join(F.broadcast(chosen), "doc_id").withColumn("_copy", F.row_number().over(one_of_id)).filter("_copy = 1")
+    rows = labelled.select("doc_id", "quality", "text").collect()
+    rows.sort(key=lambda r: r["doc_id"])
+    return train_network([training_pieces(bytes(r["text"])) for r in rows], [r["quality"] for r in rows])
 
 
 def quality_probability(network: QualityNetwork, text: Column) -> Column:
