@@ -194,6 +194,38 @@ def test_short_benchmark_items_are_found_as_whole_words(spark):
     assert sorted(tuple(r) for r in found) == [(0, 1, 0, 0, 10), (1, 1, 0, 4, 14), (5, 1, 0, 20, 30)]
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    # Made-up question.
+    question = "how many invented bridges cross the river at Marrowby"
+    items = spark.createDataFrame([(None, question), (7, None), (None, None)], "item_id long, text string")
+    found = decontamination.contaminated_documents(spark.createDataFrame([(1, f"So, {question}?", ""), (2, "other", "")], TEXTS), items).collect()
+    assert [(r["doc_id"], r["item_id"], r["distance"]) for r in found] == [(1, None, 0)]
+
+
+def test_texts_without_spaces_do_not_fill_the_memory():
+    # Made-up texts of one long word each, and more short words than are remembered.
+    counter = token_counts.PieceCounter({"▁": -1.0, "a": -1.0, "b": -2.0})
+    ids = packing.WordIds(lambda word: list(range(len(word))))
+    for i in range(50):
+        counter.count("ab" * 500 + str(i))
+        ids["漢" * 500 + str(i)]
+    assert not ids and not counter.known
+    for i in range(packing.REMEMBERED_WORDS + 5):
+        ids[str(i)]
+    assert 0 < len(ids) <= packing.REMEMBERED_WORDS
+
+
+def test_quality_is_learnt_from_whole_texts(spark):
+    text = bytes(range(256)) * 40
+    pieces = quality_cnn.training_pieces(text)
+    assert b"".join(p[: quality_cnn.PIECE] for p in pieces[:-1]) + pieces[-1] == text
+    assert quality_cnn.training_pieces(b"") == [b""]
+    # Made-up documents that share an id.
+    docs = spark.createDataFrame([(2, f"text {i}", "") for i in range(20)], TEXTS)
+    labels = spark.createDataFrame([(2, 1), (2, 0), (None, 1), (3, None)], "doc_id long, quality int")
+    assert quality_cnn.fit_quality(docs, labels).offset in (4.0, -4.0)
+
+
 def test_licence_phrases_and_notices(spark, no_docs):
     # Made-up licence lines.
     texts = ["Under the GNU General Public\nLicense; see MIT-License, cc  by", "cc bye apache licenses", None, "éMIT license", "mit license mit license",

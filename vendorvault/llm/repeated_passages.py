@@ -27,7 +27,7 @@ from vendorvault.session import scratch_path
 PASSAGE, SEED = 200, 32
 BATCHES = 4
 FILTER_WORDS = 1 << 20  # 64-bit words of the filter that tasks get: 8 MB
-_PLACE_BITS = np.uint64(28)
+_PLACE_BITS = np.uint64(32)  # a text has less than 2^31 bytes
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
