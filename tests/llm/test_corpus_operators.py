@@ -250,6 +250,24 @@ def test_licence_places_equal_a_search_at_every_word():
             assert found == sorted((i, t.label) for t in templates if t.base for i in range(len(words)) if tuple(words[i : i + len(t.words)]) == t.words)
 
 
+def test_changed_notices_are_found():
+    templates = [t for t in license_scan.licence_templates() if not t.base]
+    index = license_scan.LicenceIndex(templates, {}, 1)
+    rng = random.Random(9)
+    for template in templates:
+        words, outside = list(template.words), [i for i in range(len(template.words) + 1) if not template.key_start < i < template.key_end]
+        allowed = len(words) - int(len(words) * license_scan.LEAST_SHARE)
+        for _ in range(20):
+            changed = list(words)
+            if len(words) > template.key_end - template.key_start:
+                for at in sorted(rng.sample(outside, min(allowed, len(outside))), reverse=True):
+                    changed.insert(at, b"inserted")
+            text = [b"before"] * rng.randint(0, 9) + changed + [b"after"] * rng.randint(0, 9)
+            assert template.label in {t.label for _, t, share in index.places(text) if share == 1}
+        broken = words[: template.key_start] + [b"other"] + words[template.key_start + 1 :]
+        assert not [t for _, t, _ in index.places(broken) if t == template]
+
+
 def test_quality_on_held_out_documents(spark, no_docs):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

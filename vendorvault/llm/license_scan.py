@@ -1,9 +1,11 @@
 """Find licence texts in documents with a positional index of their rarest words.
 
-A first pass counts in how many documents each licence word occurs. Every template is then
-looked up by its rarest words only: where one stands in a document, less its place in the template,
-is where the template would begin. Only beginnings on which these words agree are looked at further:
-the template's other words are compared by relative position, and its key phrase has to stand complete.
+A first pass counts in how many documents each licence word occurs. A document's rarest licence words
+then lead to the templates: where one stands in the document, less its place in the template, is where
+the template would begin. Only beginnings on which two such words agree are looked at further. The
+template's key phrase has to stand there complete, so the rarest words by which a document can
+lead to a template are always the rarest of its key phrase, and the index holds only those. The other words of
+a notice may have been changed: around the key phrase, those that still stand in their order are counted.
 """
 
 from __future__ import annotations
@@ -25,14 +27,18 @@ BASE_PHRASES = {
 }
 # Labels, opening words of well-known licences and notices, and the key phrase that must stand complete.
 NOTICES = {
+    "agpl": ("gnu affero general public license", "gnu affero general public license"),
     "all-rights-reserved": ("all rights reserved", "all rights reserved"),
     "apache-2.0": ("licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "apache license version 2 0"),
     "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "source and binary forms"),
+    "gpl": ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    "isc": ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee is hereby granted"),
     "lgpl": ("gnu lesser general public license", "gnu lesser general public license"),
     "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted"),
     "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    "unlicense": ("this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 }
-LEAST_SHARE = 0.8  # of a notice's words in their places
+LEAST_SHARE = 0.8  # of a notice's words that stand in their order
 RARE_WORDS = 2  # of each template, by which it is looked up
 # Every ASCII character but letters and digits separates words; capitals become small.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -63,6 +69,16 @@ def licence_templates() -> list[Template]:
     return found
 
 
+def words_in_order(template: tuple[bytes, ...], window: list[bytes]) -> int:
+    """How many words of a template stand in a window in their order, whatever stands between them."""
+    row = [0] * (len(window) + 1)
+    for word in template:
+        above, row = row, [0]
+        for i, other in enumerate(window):
+            row.append(above[i] + 1 if word == other else max(above[i + 1], row[i]))
+    return row[-1]
+
+
 class LicenceIndex:
     """The rarest words of each template with their places in it."""
 
@@ -76,7 +92,7 @@ class LicenceIndex:
         self.rare = {w for _, places in self.postings for w, _ in places}
 
     def places(self, words: list[bytes]) -> list[tuple[int, Template, float]]:
-        """Start, template and share of words in place, for every place where a template stands."""
+        """Start, template and share of its words in order, for every place where a template stands."""
         standing: dict[bytes, list[int]] = {w: [] for w in self.rare.intersection(words)}
         if not standing:
             return []
@@ -91,7 +107,9 @@ class LicenceIndex:
                 key = words[max(start + template.key_start, 0) : start + template.key_end]
                 if tuple(key) != template.words[template.key_start : template.key_end]:
                     continue
-                share = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(template.words)) / len(template.words)
+                size = len(template.words)
+                slack = 0 if len(key) == size else size - int(size * LEAST_SHARE)  # words that may have come in
+                share = words_in_order(template.words, words[max(start - slack, 0) : start + size + slack]) / size
                 if share >= LEAST_SHARE:
                     found.append((start, template, share))
         return found
