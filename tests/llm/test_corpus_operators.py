@@ -202,6 +202,35 @@ def test_benchmark_items_without_an_id_are_found(spark):
     assert [(r["doc_id"], r["item_id"], r["distance"]) for r in found] == [(1, None, 0)]
 
 
+def test_benchmark_items_found_equal_those_of_a_search_of_every_place(spark, monkeypatch):
+    # Made-up texts over two letters; some hold an item with a few characters changed, lost or put in. Blocks are shorter than the texts.
+    monkeypatch.setattr(decontamination, "BLOCK", 64)
+    rng = random.Random(8)
+    items = [("".join(rng.choices("ab ", (4, 4, 1), k=rng.choice((3, 7, 12, 19, 20, 30, 45, 64)))), i) for i in range(60)]
+    texts = []
+    for i in range(150):
+        planted = list(items[i % 60][0])
+        for _ in range(rng.randint(0, 4)):
+            planted[rng.randrange(len(planted))] = rng.choice(("", "a", "ba"))
+        before, after = ("".join(rng.choices("ab ", k=rng.randint(0, 90))) for _ in range(2))
+        texts.append(f"{before} {''.join(planted)} {after}")
+    want = set()
+    for doc_id, text in enumerate(map(decontamination.plain_text, texts)):
+        for item, item_id in ((decontamination.plain_text(item), i) for item, i in items):
+            if len(item) >= 20:
+                distance = edit_distance_inside(item, text)
+                if distance <= len(item) // 20:
+                    want.add((doc_id, item_id, distance))
+            elif item and f" {item} " in f" {text} ":
+                want.add((doc_id, item_id, 0))
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], TEXTS)
+    found = decontamination.contaminated_documents(docs, spark.createDataFrame(items, "text string, item_id long")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["distance"]) for r in found) == sorted(want)
+    assert {d for _, _, d in want} >= {0, 1, 2}
+    plain = [decontamination.plain_text(t) for t in texts]
+    assert all(edit_distance_inside(decontamination.plain_text(items[r["item_id"]][0]), plain[r["doc_id"]][r["first_char"] : r["last_char"] + 1]) == r["distance"] for r in found)
+
+
 def test_texts_without_spaces_do_not_fill_the_memory():
     # Made-up texts of one long word each, and more short words than are remembered.
     counter = token_counts.PieceCounter({"▁": -1.0, "a": -1.0, "b": -2.0})
