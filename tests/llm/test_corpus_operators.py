@@ -45,10 +45,11 @@ def by_id(df) -> dict:
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_repeated_passages_equal_brute_force(docs, no_docs):
+@pytest.mark.parametrize("limits", [{}, {"filter_starts": 0}, {"largest_group": 1}, {"batches": 3, "filter_starts": 0, "largest_group": 3}])
+def test_repeated_passages_equal_brute_force(docs, no_docs, limits):
     texts = {i: (t or "").encode() for i, t, _ in made_up_texts()}
     seen = Counter(t[k : k + 200] for t in texts.values() for k in range(len(t) - 199))
-    found = by_id(repeated_passages.remove_repeats(docs))
+    found = by_id(repeated_passages.remove_repeats(docs, **limits))
     assert found.keys() == texts.keys()
     for i, text in texts.items():
         gone = np.zeros(len(text) + 1, bool)
@@ -58,7 +59,7 @@ def test_repeated_passages_equal_brute_force(docs, no_docs):
         kept = bytes(np.frombuffer(text, np.uint8)[~gone[:-1]])
         spans = int((gone[1:] & ~gone[:-1]).sum() + gone[0])
         assert (found[i]["n_removed"], found[i]["n_spans"], found[i]["kept_sha256"]) == (gone.sum(), spans, hashlib.sha256(kept).hexdigest())
-    assert repeated_passages.remove_repeats(no_docs).count() == 0
+    assert repeated_passages.remove_repeats(no_docs, **limits).count() == 0
 
 
 def test_repeated_passages_under_repeated_and_missing_ids(spark):

@@ -7,19 +7,22 @@ their counts, but no positions. A new batch gets its own level, is joined with e
 suffixes that begin alike, and levels of equal size are merged into one of double size.
 
 Windows that chose one place form a run. Where all runs with a repeated start are equal, they are
-repeated throughout; where they differ, their bytes are gathered and each window is looked up.
+repeated throughout; where they differ, their bytes are gathered and each window is looked up. A start
+with few different runs is settled within a task. For one with many, such as the first words of a common
+notice, each window is a row of its own, counted by its hash, so no task holds all runs of a start.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorvault.session import scratch_path
@@ -27,6 +30,8 @@ from vendorvault.session import scratch_path
 PASSAGE, SEED = 200, 32
 BATCHES = 4
 FILTER_WORDS = 1 << 20  # 64-bit words of the filter that tasks get: 8 MB
+FILTER_STARTS = FILTER_WORDS * 8  # differing starts that set at most one bit in eight; more are joined with the documents
+LARGEST_GROUP = 10_000  # different runs with one start that a single task compares
 _PLACE_BITS = np.uint64(32)  # a text has less than 2^31 bytes
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -102,10 +107,17 @@ _RUN_SQL = "doc_id long, text_hash long, first long, seed long, run long, size i
 _CONTENT_SQL = "seed long, run long, place int, n long, content binary"
 
 
-def _filtered_runs(text: bytes, words: np.ndarray) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """First window, start hash, digest, place of the start, and bytes of each run whose start passes the filter."""
+Pick = Callable[[np.ndarray, np.ndarray], np.ndarray]  # which runs to take, by their first windows and start hashes
+
+
+def _in_filter(words: np.ndarray) -> Pick:
+    return lambda first, seed: words[((seed >> np.uint64(6)) & np.uint64(FILTER_WORDS - 1)).astype(np.int64)] >> (seed & np.uint64(63)) & np.uint64(1)
+
+
+def _picked_runs(text: bytes, pick: Pick) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """First window, start hash, digest, place of the start, and bytes of each picked run."""
     first, last, place, seed = sampled_runs(text)
-    hit = np.flatnonzero(words[((seed >> np.uint64(6)) & np.uint64(FILTER_WORDS - 1)).astype(np.int64)] >> (seed & np.uint64(63)) & np.uint64(1))
+    hit = np.flatnonzero(pick(first, seed))
     for a, b, p, s in zip(first[hit].tolist(), last[hit].tolist(), place[hit].tolist(), seed[hit].view(np.int64).tolist(), strict=True):
         content = text[a : b + PASSAGE]
         yield a, s, xxhash.xxh3_64_intdigest(content, p - a) - 2**63, p - a, content
@@ -118,7 +130,7 @@ def _repeated_runs(words: np.ndarray):
         for batch in batches:
             rows = []
             for doc_id, text_hash, cell in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-                rows += [(doc_id, text_hash, first, seed, run, len(content)) for first, seed, run, _, content in _filtered_runs(cell.as_py(), words)]
+                rows += [(doc_id, text_hash, first, seed, run, len(content)) for first, seed, run, _, content in _picked_runs(cell.as_py(), _in_filter(words))]
                 if len(rows) > 50_000:
                     yield _batch(rows, _RUN_SQL)
                     rows = []
@@ -127,14 +139,18 @@ def _repeated_runs(words: np.ndarray):
     return runs
 
 
-def _run_contents(words: np.ndarray):
-    """Bytes of runs that differ though they start alike; copies are counted before the shuffle."""
+def _run_contents(words: np.ndarray | None = None):
+    """Bytes of runs that differ though they start alike; copies are counted before the shuffle.
+
+    The runs are those that pass the filter or, without one, those whose first windows stand beside the text.
+    """
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, int], list] = {}
         for batch in batches:
-            for cell in batch.column(0):
-                for _, seed, run, place, content in _filtered_runs(cell.as_py(), words):
+            picks = repeat(_in_filter(words)) if words is not None else (_starting_at(firsts.values.to_numpy()) for firsts in batch.column(1))
+            for cell, pick in zip(batch.column(0), picks):
+                for _, seed, run, place, content in _picked_runs(cell.as_py(), pick):
                     held.setdefault((seed, run), [place, 0, content])[1] += 1
                 if len(held) > 50_000:
                     yield _batch([(*key, *value) for key, value in held.items()], _CONTENT_SQL)
@@ -144,6 +160,10 @@ def _run_contents(words: np.ndarray):
     return contents
 
 
+def _starting_at(firsts: np.ndarray) -> Pick:
+    return lambda first, seed: np.isin(first, firsts)
+
+
 def _batch(rows: list[tuple], fields: str) -> pa.RecordBatch:
     kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "string": pa.string()}
     names, types = zip(*(f.split() for f in fields.split(", ")), strict=True)
@@ -202,8 +222,48 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield _batch(settle(current, group), _RANGE_SQL)
 
 
-def repeated_ranges(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Byte ranges ``doc_id, text_hash, from, to`` of ``doc_id, text_hash, text`` (binary) that occur elsewhere; they can overlap."""
+_WINDOW_SQL = "seed long, run long, at long, window long, n long"
+
+
+def _run_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the runs, by its hash."""
+    for batch in batches:
+        rows = []
+        for seed, run, n, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            rows += [(seed, run, at, xxhash.xxh3_64_intdigest(content[at : at + PASSAGE]) - 2**63, n) for at in range(len(content) - PASSAGE + 1)]
+            if len(rows) > 50_000:
+                yield _batch(rows, _WINDOW_SQL)
+                rows = []
+        yield _batch(rows, _WINDOW_SQL)
+
+
+def _compare_windows(contents: DataFrame) -> DataFrame:
+    """The same ranges as ``_compare_runs`` for starts with any number of runs."""
+    windows = contents.select("seed", "run", "n", "content").mapInArrow(_run_windows, _WINDOW_SQL)
+    repeated = windows.groupBy("seed", "window").agg(F.sum("n").alias("n")).filter("n > 1").select("seed", "window")
+    # All windows of a run hold its start, so they overlap and cover one range.
+    covered = windows.join(repeated, ["seed", "window"], "left_semi").groupBy("seed", "run")
+    return covered.agg(F.min("at").alias("from"), (F.max("at") + PASSAGE).alias("to"))
+
+
+def _of_text(ids: str, hashes: str) -> Column:
+    """Whether a row belongs to the text in ``doc_id`` and ``text_hash``."""
+    return F.col("doc_id").eqNullSafe(F.col(ids)) & (F.col("text_hash") == F.col(hashes))
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written to the shared folder and read again."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def repeated_ranges(docs: DataFrame, batches: int = BATCHES, filter_starts: int = FILTER_STARTS, largest_group: int = LARGEST_GROUP) -> DataFrame:
+    """Byte ranges ``doc_id, text_hash, from, to`` of ``doc_id, text_hash, text`` (binary) that occur elsewhere; they can overlap.
+
+    Up to ``filter_starts`` starts with differing runs are found in the texts by a filter, more by a join. Starts
+    with over ``largest_group`` of them are compared window by window. Neither changes the result.
+    """
     spark = docs.sparkSession
     path = scratch_path(spark, "sampled")
     batch = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(batches)).cast("int").alias("batch")
@@ -213,14 +273,24 @@ def repeated_ranges(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
         found = family.add(sampled.filter(F.col("batch") == number).select("seed"))
         repeated = found if repeated is None else repeated.unionByName(found)
 
-    path = scratch_path(spark, "runs")
-    docs.select("doc_id", "text_hash", "text").mapInArrow(_repeated_runs(_filter_of(repeated)), _RUN_SQL).write.parquet(path)
-    runs = spark.read.schema(_RUN_SQL).parquet(path)
+    runs = _stored(docs.select("doc_id", "text_hash", "text").mapInArrow(_repeated_runs(_filter_of(repeated)), _RUN_SQL), "runs")
     starts = runs.groupBy("seed").agg(F.count("*").alias("n"), F.min("run").alias("run"), F.max("run").alias("other"), F.max("size").alias("size"))
     alike = starts.filter("run = other and n > 1").select("seed", "run", F.lit(0).cast("long").alias("from"), F.col("size").cast("long").alias("to"))
-    differing = docs.select("text").mapInArrow(_run_contents(_filter_of(starts.filter("run != other").select("seed"))), _CONTENT_SQL)
-    compared = differing.repartition("seed").sortWithinPartitions("seed").mapInArrow(_compare_runs, _RANGE_SQL)
-    return runs.join(alike.unionByName(compared), ["seed", "run"]).select(
+
+    differing = _stored(starts.filter("run != other").select("seed"), "differing-starts")
+    if differing.count() <= filter_starts:
+        contents = docs.select("text").mapInArrow(_run_contents(_filter_of(differing)), _CONTENT_SQL)
+    else:
+        places = runs.join(differing, "seed", "left_semi").groupBy(F.col("doc_id").alias("run_id"), F.col("text_hash").alias("run_hash"))
+        held = docs.join(places.agg(F.collect_set("first").alias("firsts")), _of_text("run_id", "run_hash"))
+        contents = held.select("text", "firsts").mapInArrow(_run_contents(), _CONTENT_SQL)
+    contents = _stored(contents, "run-contents")
+    # Stored, so that its size is known when the joins are planned.
+    crowded = _stored(contents.groupBy("seed").count().filter(F.col("count") > largest_group).select("seed"), "crowded-starts")
+    few, many = (contents.join(crowded, "seed", kind) for kind in ("left_anti", "left_semi"))
+    compared = few.select(contents.columns).repartition("seed").sortWithinPartitions("seed").mapInArrow(_compare_runs, _RANGE_SQL)
+    ranges = alike.unionByName(compared).unionByName(_compare_windows(many))
+    return runs.join(ranges, ["seed", "run"]).select(
         "doc_id", "text_hash", (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to")).alias("to")
     )
 
@@ -228,7 +298,7 @@ def repeated_ranges(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
 _RESULT_SQL = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
 
-def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
+def remove_repeats(docs: DataFrame, batches: int = BATCHES, filter_starts: int = FILTER_STARTS, largest_group: int = LARGEST_GROUP) -> DataFrame:
     """Documents without their repeated passages.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``, the last as UTF-8 bytes that can
@@ -238,9 +308,8 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    spans = repeated_ranges(texts, batches).groupBy(F.col("doc_id").alias("span_id"), F.col("text_hash").alias("span_hash"))
+    spans = repeated_ranges(texts, batches, filter_starts, largest_group).groupBy(F.col("doc_id").alias("span_id"), F.col("text_hash").alias("span_hash"))
     spans = spans.agg(F.array_sort(F.collect_set(F.struct("from", "to"))).alias("ranges"))
-    same_text = F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.col("text_hash") == F.col("span_hash"))
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
@@ -252,7 +321,7 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
                 rows.append((doc_id, len(text), len(text) - len(kept), len(removed), hashlib.sha256(kept).hexdigest(), kept))
             yield _batch(rows, _RESULT_SQL)
 
-    return texts.join(spans, same_text, "left").select("doc_id", "text", "ranges").mapInArrow(cut, _RESULT_SQL)
+    return texts.join(spans, _of_text("span_id", "span_hash"), "left").select("doc_id", "text", "ranges").mapInArrow(cut, _RESULT_SQL)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
