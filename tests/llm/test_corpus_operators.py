@@ -323,6 +323,15 @@ def test_preference_pairs_share_one_prompt(spark):
     assert rows[2]["chosen"] == [] and len(rows[2]["rejected"]) == 2 and rows[4]["chosen"] == rows[4]["rejected"] == []
 
 
+def test_turns_without_a_conversation_stand_alone(spark):
+    # Made-up turns: out of order, repeated, and two without a conversation.
+    turns = [(1, 1, "assistant", "4"), (1, 0, "user", "2+2?"), (1, 1, "assistant", "4"), (None, 0, "user", "hi"), (None, 0, "user", "hi")]
+    table = spark.createDataFrame([(*t, "extra") for t in turns], "conv_id long, turn int, role string, text string, lone string")
+    found = sorted((r["conv_id"] or 0, [tuple(t) for t in r["turns"]]) for r in preference_format.gather_turns(table).collect())
+    assert found == [(0, [("user", "hi")]), (0, [("user", "hi")]), (1, [("user", "2+2?"), ("assistant", "4"), ("assistant", "4")])]
+    assert preference_format.gather_turns(table.limit(0)).count() == 0
+
+
 def test_fixity_audit_finds_exactly_the_damage(spark):
     # Made-up archive records; position 7 holds two.
     records = [(i, f"u{i}", f"page {i}") for i in range(0, 9000, 7)] + [(7, "u", None), (None, "lost", "x")]

@@ -16,11 +16,13 @@ END = "<|end|>\n"
 def gather_turns(turns: DataFrame) -> DataFrame:
     """One row per conversation from ``conv_id, turn, role, text``: ``conv_id, turns`` in turn order.
 
-    Repeated rows stay; turns with the same number are ordered by role and text, NULLs first. Rows
-    without a conversation id form one conversation.
+    Repeated rows stay; turns with the same number are ordered by role and text, NULLs first. Nothing tells
+    which turns without a conversation id belong together, so each is a conversation of its own.
     """
     ordered = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
-    return turns.groupBy("conv_id").agg(F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))
+    talk = F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
+    rows = turns.select("conv_id", "turn", "role", "text", F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("lone"))
+    return rows.groupBy("conv_id", "lone").agg(talk.alias("turns")).drop("lone")
 
 
 def _header(turn: Column) -> Column:
