@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import as_multiset, data_dir
 from vendorvault.plans import corrections, csv_load, history, history_views, ingest, landing, matching, pipeline
-from vendorvault.schema import HISTORY_COLUMNS, LOCATION_COLUMNS, VENDOR_COLUMNS
+from vendorvault.schema import HISTORY_COLUMNS, LOCATION_COLUMNS, RAW_COLUMNS, VENDOR_COLUMNS
 from vendorvault.sources import tables
 from vendorvault.sources.warehouse import Warehouse
 
@@ -175,3 +175,15 @@ def test_golden_records(spark, folder_name):
             assert g[c] == (pytest.approx(sum(known)) if known else None)
     crosswalk = {r["VENDOR_ID"]: r["golden_id"] for r in wh.read("vendor_crosswalk").collect()}
     assert crosswalk == {r["VENDOR_ID"]: g for g, rows in groups.items() for r in rows}
+
+
+def test_feed_rows_are_stored_once_as_they_come(spark):
+    wh = Warehouse.scratch(spark)
+    day = dt.date(2024, 1, 2)
+    columns = ", ".join(["FEED_DAY date", "loaded_at timestamp", "src_line int", "feed_file string", *[f"{c} string" for c in RAW_COLUMNS]])
+    row = lambda feed_day, line, file, vendor: (feed_day, dt.datetime(2024, 1, 3, line), line, file, vendor, *[None] * (len(RAW_COLUMNS) - 1))
+    ingest.store_feed(wh, spark.createDataFrame([row(day, 1, "a", "1"), row(None, 2, "b", "1")], columns))
+    ingest.store_feed(wh, spark.createDataFrame([row(None, 2, "b", "1"), row(None, 3, "c", "2")], columns))
+    assert not wh.exists("feed_batch")
+    assert as_multiset(wh.read("bronze_vendor_feed").select("feed_file").collect()) == as_multiset([("a",), ("b",), ("c",)])
+    assert as_multiset(ingest.daily_rows(wh).select("FEED_DAY", "VENDOR_ID").collect()) == as_multiset([(day, 1), (None, 1), (None, 2)])
