@@ -187,3 +187,9 @@ def test_feed_rows_are_stored_once_as_they_come(spark):
     assert not wh.exists("feed_batch")
     assert as_multiset(wh.read("bronze_vendor_feed").select("feed_file").collect()) == as_multiset([("a",), ("b",), ("c",)])
     assert as_multiset(ingest.daily_rows(wh).select("FEED_DAY", "VENDOR_ID").collect()) == as_multiset([(day, 1), (None, 1), (None, 2)])
+
+
+def test_daily_measures_are_stored_without_moving_them_by_day(spark):
+    wh = Warehouse.scratch(spark)
+    corrections.load_daily_measures(spark, data_dir("sf0.001"), wh)
+    assert not [f for f in wh.read("fact_daily_measures").inputFiles() if "FEED_DAY=" in f]
