@@ -38,7 +38,7 @@ def rebuild_warehouse_from_scratch(spark: SparkSession, folder: str, warehouse:
     snapshot = ingest.ingest_initial_snapshot(spark, folder, wh)
 
     feed_rows = all_feed_rows(spark, folder)
-    wh.write("bronze_vendor_feed", feed_rows, partition_by=["FEED_DAY"])
+    wh.write("bronze_vendor_feed", feed_rows)
     wh.write(
         "quarantine_landed_lines",
         landing.classify_lines(tables.landing_lines(spark, folder))
@@ -50,7 +50,7 @@ def rebuild_warehouse_from_scratch(spark: SparkSession, folder: str, warehouse:
         "quarantine_vendor_feed",
         bronze_feed.filter(read_int("vendor_id").isNull()).select("feed_file", "src_line", "FEED_DAY", "vendor_id"),
     )
-    wh.write("silver_vendor_daily", ingest.cleanse_feed(bronze_feed), partition_by=["FEED_DAY"])
+    wh.write("silver_vendor_daily", ingest.cleanse_feed(bronze_feed))
     daily = wh.read("silver_vendor_daily")
 
     wh.write("history", history_plan.seed(snapshot))
