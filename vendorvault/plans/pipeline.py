@@ -9,7 +9,7 @@ from vendorvault.functions.cleanse import read_int
 from vendorvault.operators.scd2 import apply_feed
 from vendorvault.plans import history as history_plan
 from vendorvault.plans import ingest, landing, quality, star
-from vendorvault.schema import RAW_COLUMNS
+from vendorvault.schema import RAW_COLUMNS, VENDOR_COLUMNS
 from vendorvault.session import scratch_path
 from vendorvault.sources import catalog, tables
 from vendorvault.sources.warehouse import Warehouse
@@ -69,9 +69,9 @@ def rebuild_warehouse_from_scratch(spark: SparkSession, folder: str, warehouse:
 # Published name of each table that a rebuild stores.
 PUBLISHED = {
     "schema_bronze.vendors_source_data_bronze": "bronze_vendor_snapshot",
-    "schema_bronze.vendors_stream_data_bronze": "bronze_feed_rows",
+    "schema_bronze.vendors_stream_data_bronze": "bronze_vendor_feed",
     "schema_silver.vendors_raw_data": "silver_vendor_snapshot",
-    "schema_silver.vendors_daily_ingest_data": "silver_daily_rows",
+    "schema_silver.vendors_daily_ingest_data": "silver_vendor_daily",
     "schema_silver.vendor_daily_updated": "history",
     "schema_silver.dim_vendor": "dim_vendor",
     "schema_silver.dim_location": "dim_location",
@@ -82,18 +82,21 @@ PUBLISHED = {
     "schema_gold.tbl_vendor_location_summary": "gold_location_summary",
 }
 
+# Columns of the tables that are published without the bookkeeping of the stored ones.
+PUBLISHED_COLUMNS = {
+    "schema_bronze.vendors_stream_data_bronze": ["feed_file", "src_line", "loaded_at", *RAW_COLUMNS],
+    "schema_silver.vendors_daily_ingest_data": ["FEED_DAY", *VENDOR_COLUMNS],
+}
+
 
 def publish_warehouse_tables(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the warehouse, publish its tables by schema and name, and list what each column holds.
 
     Afterwards anybody can query them, as in ``SELECT * FROM schema_gold.tbl_vendor_summary``. Publishing
-    again replaces rows and columns. Feed tables are kept by feed day in the warehouse, so the
-    published ones are written once more, with the feed day among the other columns.
+    again replaces rows and columns. Every published table reads the files that the rebuild stored.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     rebuild_warehouse_from_scratch(spark, folder, warehouse)
-    warehouse.write("bronze_feed_rows", warehouse.read("bronze_vendor_feed").select("feed_file", "src_line", "loaded_at", *RAW_COLUMNS))
-    warehouse.write("silver_daily_rows", ingest.daily_rows(warehouse))
     for name, stored in PUBLISHED.items():
-        catalog.publish(warehouse, stored, name)
+        catalog.publish(warehouse, stored, name, PUBLISHED_COLUMNS.get(name))
     return catalog.column_counts(spark, PUBLISHED)

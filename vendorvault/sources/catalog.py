@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from vendorvault.sources.warehouse import Warehouse
 
 
-def publish(warehouse: Warehouse, stored: str, name: str) -> None:
-    """Let ``name`` (``schema.table``) stand for the newest version of the warehouse's table ``stored``.
+def publish(warehouse: Warehouse, stored: str, name: str, columns: list[str] | None = None) -> None:
+    """Let ``name`` (``schema.table``) stand for the newest version of the warehouse's table ``stored``, or some ``columns`` of it.
 
     A table published before under that name gives way, whatever its columns were.
     """
     spark, (schema, table) = warehouse.spark, name.split(".")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{warehouse.root}/{schema}.db'")
     spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{table}`")
-    spark.catalog.createTable(name, path=f"{warehouse.path(stored)}/load_no=000001", source="parquet")
+    path = f"{warehouse.path(stored)}/load_no=000001"
+    schema_of = spark.read.parquet(path).select(*columns).schema if columns else None
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema_of)
 
 
 def open_tables(spark: SparkSession, names: Iterable[str]) -> dict[str, DataFrame]:
