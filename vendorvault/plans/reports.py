@@ -82,18 +82,17 @@ def vendor_counts_by_region(spark: SparkSession, folder: str, history: DataFrame
     """Distinct vendors per city, per state, per country and overall, over all versions.
 
     A vendor that moved inside a country counts once for the country, so counts of cities do not add up.
-    The history is read once: vendor sets of cities are merged into those of states, and these further
-    up. ``level`` tells a total from a row whose state or city is NULL.
+    Each place is listed once with each of its vendors, so no task holds more than its share of these rows.
+    ``level`` tells a total from a row whose state or city is NULL.
     """
-    sets = _history(spark, folder, history).groupBy("COUNTRY", "STATE", "CITY", vendor_bucket()).agg(vendor_set().alias("_set"))
-    found, keys = None, ["COUNTRY", "STATE", "CITY"]
-    for level in ("city", "state", "country", "all"):
-        if level != "city":
-            keys = keys[:-1]
-            sets = sets.groupBy(*keys, "_bucket").agg(F.bitmap_or_agg("_set").alias("_set"))
-        counted = sets.groupBy(*keys).agg(F.sum(F.bitmap_count("_set")).alias("TOTAL_VENDORS"))
-        places = [F.col(c) if c in keys else F.lit(None).cast("string").alias(c) for c in ("COUNTRY", "STATE", "CITY")]
-        rows = counted.select(F.lit(level).alias("level"), *places, F.coalesce("TOTAL_VENDORS", F.lit(0)).cast("bigint").alias("TOTAL_VENDORS"))
+    h = _history(spark, folder, history)
+    found, places = None, ["COUNTRY", "STATE", "CITY"]
+    listed = h.select(*places, "VENDOR_ID").distinct()
+    for level, known in (("city", 3), ("state", 2), ("country", 1), ("all", 0)):
+        keys = places[:known]
+        counted = listed.select(*keys, "VENDOR_ID").distinct().groupBy(*keys).agg(F.count("VENDOR_ID").alias("TOTAL_VENDORS"))
+        names = [F.col(c) if c in keys else F.lit(None).cast("string").alias(c) for c in places]
+        rows = counted.select(F.lit(level).alias("level"), *names, "TOTAL_VENDORS")
         found = rows if found is None else found.unionByName(rows)
     return found
 
