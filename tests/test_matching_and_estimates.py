@@ -177,3 +177,13 @@ def test_jaccard_self_join_with_copies_matches_brute_force(spark):
     assert set(got) == set(want)
     for k, v in got.items():
         assert abs(v - want[k]) < 1e-9
+
+
+def test_candidates_are_checked_where_they_are_found(spark):
+    from vendorvault.operators.similarity import jaccard_self_join
+
+    df = spark.createDataFrame([("b", 1, ["x", "y"]), ("b", 2, ["x", "y"])], "blk string, item int, toks array<string>")
+    plan = jaccard_self_join(df, ["blk"], "item", "toks", 0.8)._jdf.queryExecution().optimizedPlan().toString()
+    # the join that compares two sets is the one on a shared token, so no pair of sets moves between tasks
+    checked = [line for line in plan.splitlines() if "Join" in line and "array_intersect" in line]
+    assert checked and all("_tok" in line for line in checked)

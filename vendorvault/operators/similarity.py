@@ -10,13 +10,10 @@ is exact: no qualifying pair is lost and none is invented.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
-
 def jaccard_self_join(items: DataFrame, block: list[str], item: str, tokens: str, threshold: float) -> DataFrame:
     """Pairs of items in the same block whose token sets have Jaccard >= ``threshold``.
 
@@ -32,28 +29,23 @@ def jaccard_self_join(items: DataFrame, block: list[str], item: str, tokens: str
     sized = (
         items.select(*block, item, tokens)
         .distinct()
-        .withColumn("_size", F.size(tokens))
-        .filter(F.col("_size") > 0)
+        .filter(F.size(tokens) > 0)
     )
-    # a set is named by its smallest holder and, should that item hold several sets
-    # of the block, by the set's rank among them
+    # a set is named by its smallest holder and its rank among that item's sets
     reps = sized.groupBy(*block, tokens).agg(F.min(item).alias("_min"))
-    reps = reps.withColumn(
-        "_set", F.struct("_min", F.dense_rank().over(Window.partitionBy(*block, "_min").orderBy(tokens)).alias("_r"))
-    )
-    members = sized.join(reps.select(*block, tokens, "_set"), [*block, tokens])
-    sets = reps.select(*block, "_set", tokens, F.size(tokens).alias("_size"))
-    set_pairs = _similar_sets(sets, block, "_set", tokens, threshold)
+    rank = F.dense_rank().over(Window.partitionBy("_min").orderBy(*block, tokens))
+    reps = reps.withColumn("_set", F.struct("_min", rank.alias("_r")))
+    members = sized.join(reps, [*block, tokens]).select("_set", F.col(item).alias("_item"))
+    set_pairs = _similar_sets(reps, block, "_set", tokens, threshold)
 
-    holders_a = members.select(*[F.col(c).alias(f"_ha_{c}") for c in block], F.col("_set").alias("_set_a"), F.col(item).alias("_ia"))
-    holders_b = members.select(*[F.col(c).alias(f"_hb_{c}") for c in block], F.col("_set").alias("_set_b"), F.col(item).alias("_ib"))
-    with_a = set_pairs.join(holders_a, (set_pairs["_set_a"] == holders_a["_set_a"]) & _all_eq(set_pairs, holders_a, block, "_ha_"))
-    across = with_a.join(
-        holders_b, (with_a["_set_b"] == holders_b["_set_b"]) & _all_eq(with_a, holders_b, block, "_hb_")
-    ).select(F.least("_ia", "_ib").alias("item_a"), F.greatest("_ia", "_ib").alias("item_b"), "similarity")
-    copy_a = members.select(*block, "_set", F.col(item).alias("item_a"))
-    copy_b = members.select(*block, "_set", F.col(item).alias("item_b"))
-    within = copy_a.join(copy_b, [*block, "_set"]).filter(F.col("item_a") < F.col("item_b")).select(
+    across = (
+        set_pairs.join(members.select(F.col("_set").alias("_set_a"), F.col("_item").alias("_ia")), "_set_a")
+        .join(members.select(F.col("_set").alias("_set_b"), F.col("_item").alias("_ib")), "_set_b")
+        .select(F.least("_ia", "_ib").alias("item_a"), F.greatest("_ia", "_ib").alias("item_b"), "similarity")
+    )
+    copy_a = members.select("_set", F.col("_item").alias("item_a"))
+    copy_b = members.select("_set", F.col("_item").alias("item_b"))
+    within = copy_a.join(copy_b, "_set").filter(F.col("item_a") < F.col("item_b")).select(
         "item_a", "item_b", F.lit(1.0).alias("similarity")
     )
     pairs = across.unionByName(within).filter(F.col("item_a") != F.col("item_b"))
@@ -61,43 +53,26 @@ def jaccard_self_join(items: DataFrame, block: list[str], item: str, tokens: str
 
 
 def _similar_sets(sets: DataFrame, block: list[str], item: str, tokens: str, threshold: float) -> DataFrame:
-    """``_set_a < _set_b`` pairs of distinct sets in one block with Jaccard >= ``threshold``."""
-    exploded = sets.select(*block, item, tokens, "_size", F.explode(tokens).alias("_tok"))
-    freq = exploded.groupBy("_tok").agg(F.count(F.lit(1)).alias("_freq"))
-    ranked = exploded.join(freq, "_tok")
+    """``_set_a, _set_b`` pairs of distinct sets in one block with Jaccard >= ``threshold``.
+
+    Each prefix row brings its whole set along, so a candidate is checked where it is found: what
+    moves between tasks grows with the sets, not with the candidates.
+    """
+    listed = sets.select(*block, item, F.explode(tokens).alias("_tok"))
+    freq = listed.groupBy("_tok").agg(F.count(F.lit(1)).alias("_freq"))
+    ordered = listed.join(freq, "_tok").groupBy(*block, item).agg(
+        F.array_sort(F.collect_list(F.struct("_freq", "_tok")))["_tok"].alias("_tokens")
+    )
     # prefix length per set: size - ceil(t * size) + 1, computed with a tiny epsilon against float error
     eps = 1e-9
-    prefix_len = F.col("_size") - F.ceil(F.col("_size") * F.lit(threshold) - F.lit(eps)) + 1
-    ordered = ranked.groupBy(*block, item, tokens, "_size").agg(
-        F.array_sort(F.collect_list(F.struct("_freq", "_tok"))).alias("_sorted")
-    )
-    prefixes = ordered.select(
-        *block,
-        item,
-        F.explode(F.slice(F.col("_sorted"), 1, prefix_len.cast("int"))).alias("_p"),
-    ).select(*block, item, F.col("_p._tok").alias("_tok"))
-    a = prefixes.select(*[F.col(c).alias(c) for c in block], F.col(item).alias("_a"), "_tok")
-    b = prefixes.select(*[F.col(c).alias(f"_b_{c}") for c in block], F.col(item).alias("_b"), F.col("_tok").alias("_b_tok"))
-    cond = (a["_tok"] == b["_b_tok"]) & (a["_a"] < b["_b"])
-    for c in block:
-        cond = cond & (a[c] == b[f"_b_{c}"])
-    candidates = a.join(b, cond).select(*block, "_a", "_b").distinct()
-    sets_a = sets.select(*[F.col(c).alias(f"_sa_{c}") for c in block], F.col(item).alias("_sa"), F.col(tokens).alias("_ta"))
-    sets_b = sets.select(*[F.col(c).alias(f"_sb_{c}") for c in block], F.col(item).alias("_sb"), F.col(tokens).alias("_tb"))
-    with_a = candidates.join(
-        sets_a, (candidates["_a"] == sets_a["_sa"]) & _all_eq(candidates, sets_a, block, "_sa_")
-    )
-    with_b = with_a.join(sets_b, (with_a["_b"] == sets_b["_sb"]) & _all_eq(with_a, sets_b, block, "_sb_"))
-    inter = F.size(F.array_intersect("_ta", "_tb"))
-    union = F.size(F.array_union("_ta", "_tb"))
-    scored = with_b.select(
-        *block, F.col("_a").alias("_set_a"), F.col("_b").alias("_set_b"), (inter / union).alias("similarity")
-    )
-    return scored.filter(F.col("similarity") >= F.lit(threshold) - F.lit(eps))
-
-
-def _all_eq(left: DataFrame, right: DataFrame, block: list[str], prefix: str):
-    cond = F.lit(True)
-    for c in block:
-        cond = cond & (left[c] == right[f"{prefix}{c}"])
-    return cond
+    size = F.size("_tokens")
+    prefix_len = size - F.ceil(size * F.lit(threshold) - F.lit(eps)) + 1
+    prefixes = ordered.select(*block, item, "_tokens", F.explode(F.slice("_tokens", 1, prefix_len.cast("int"))).alias("_tok"))
+    a = prefixes.select(*block, "_tok", F.col(item).alias("_set_a"), F.col("_tokens").alias("_ta"))
+    b = prefixes.select(*block, "_tok", F.col(item).alias("_set_b"), F.col("_tokens").alias("_tb"))
+    near_size = F.least(F.size("_ta"), F.size("_tb")) >= F.greatest(F.size("_ta"), F.size("_tb")) * F.lit(threshold) - F.lit(eps)
+    candidates = a.join(b, [*block, "_tok"]).filter((F.col("_set_a") < F.col("_set_b")) & near_size)
+    shared = F.size(F.array_intersect("_ta", "_tb"))
+    similarity = shared / (F.size("_ta") + F.size("_tb") - shared)
+    scored = candidates.select("_set_a", "_set_b", similarity.alias("similarity"))
+    return scored.filter(F.col("similarity") >= F.lit(threshold) - F.lit(eps)).distinct()
