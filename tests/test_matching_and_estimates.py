@@ -187,3 +187,11 @@ def test_candidates_are_checked_where_they_are_found(spark):
     # the join that compares two sets is the one on a shared token, so no pair of sets moves between tasks
     checked = [line for line in plan.splitlines() if "Join" in line and "array_intersect" in line]
     assert checked and all("_tok" in line for line in checked)
+
+
+def test_tokens_are_numbered_rarest_first(spark):
+    from vendorvault.operators.similarity import _numbered_tokens
+
+    df = spark.createDataFrame([(["x", "y"],), (["x", "z"],), (["x", "z", None],)], "toks array<string>")
+    # sets move between tasks as these numbers; their order decides which tokens bring candidates
+    assert {r["_text"]: r["_tok"] for r in _numbered_tokens(df, "toks").collect()} == {"y": 1, "z": 2, "x": 3}

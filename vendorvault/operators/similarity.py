@@ -13,6 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendorvault.operators.numbering import number_rows
+
+BROADCAST_TOKENS = 1_000_000  # up to so many different tokens, their numbers go to every task
+
 
 def jaccard_self_join(items: DataFrame, block: list[str], item: str, tokens: str, threshold: float) -> DataFrame:
     """Pairs of items in the same block whose token sets have Jaccard >= ``threshold``.
@@ -26,17 +30,13 @@ def jaccard_self_join(items: DataFrame, block: list[str], item: str, tokens: str
     the candidate join and the exact check run over distinct sets, and only the
     final pairs are expanded back to the items that hold each set.
     """
-    sized = (
-        items.select(*block, item, tokens)
-        .distinct()
-        .filter(F.size(tokens) > 0)
-    )
+    sized = items.select(*block, item, tokens).filter(F.size(tokens) > 0)
     # a set is named by its smallest holder and its rank among that item's sets
     reps = sized.groupBy(*block, tokens).agg(F.min(item).alias("_min"))
     rank = F.dense_rank().over(Window.partitionBy("_min").orderBy(*block, tokens))
-    reps = reps.withColumn("_set", F.struct("_min", rank.alias("_r")))
-    members = sized.join(reps, [*block, tokens]).select("_set", F.col(item).alias("_item"))
-    set_pairs = _similar_sets(reps, block, "_set", tokens, threshold)
+    reps = reps.withColumn("_r", rank)
+    members = sized.join(reps, [*block, tokens]).select(F.struct("_min", "_r").alias("_set"), F.col(item).alias("_item"))
+    set_pairs = _similar_sets(reps, block, tokens, _numbered_tokens(sized, tokens), threshold)
 
     across = (
         set_pairs.join(members.select(F.col("_set").alias("_set_a"), F.col("_item").alias("_ia")), "_set_a")
@@ -52,24 +52,29 @@ def jaccard_self_join(items: DataFrame, block: list[str], item: str, tokens: str
     return pairs.groupBy("item_a", "item_b").agg(F.max("similarity").alias("similarity"))
 
 
-def _similar_sets(sets: DataFrame, block: list[str], item: str, tokens: str, threshold: float) -> DataFrame:
+def _numbered_tokens(items: DataFrame, tokens: str) -> DataFrame:
+    """Every token with a number of its own, the rarest first."""
+    freq = items.select(F.explode(tokens).alias("_text")).groupBy("_text").agg(F.count(F.lit(1)).alias("_freq"))
+    numbered = number_rows(freq.filter(F.col("_text").isNotNull()), ["_freq", "_text"], key="_tok").select("_text", "_tok")
+    return F.broadcast(numbered) if numbered.count() <= BROADCAST_TOKENS else numbered
+
+
+def _similar_sets(sets: DataFrame, block: list[str], tokens: str, numbered: DataFrame, threshold: float) -> DataFrame:
     """``_set_a, _set_b`` pairs of distinct sets in one block with Jaccard >= ``threshold``.
 
-    Each prefix row brings its whole set along, so a candidate is checked where it is found: what
-    moves between tasks grows with the sets, not with the candidates.
+    Each prefix row brings its whole set along, as short numbers, so a candidate is checked where it is
+    found: what moves between tasks grows with the sets, not with the candidates.
     """
-    listed = sets.select(*block, item, F.explode(tokens).alias("_tok"))
-    freq = listed.groupBy("_tok").agg(F.count(F.lit(1)).alias("_freq"))
-    ordered = listed.join(freq, "_tok").groupBy(*block, item).agg(
-        F.array_sort(F.collect_list(F.struct("_freq", "_tok")))["_tok"].alias("_tokens")
-    )
+    listed = sets.select(*block, "_min", "_r", F.explode(tokens).alias("_text")).join(numbered, "_text")
+    # the sets lie together by their smallest holder already, so gathering their numbers moves nothing
+    ordered = listed.groupBy(*block, "_min", "_r").agg(F.array_sort(F.collect_list("_tok")).alias("_tokens"))
     # prefix length per set: size - ceil(t * size) + 1, computed with a tiny epsilon against float error
     eps = 1e-9
     size = F.size("_tokens")
     prefix_len = size - F.ceil(size * F.lit(threshold) - F.lit(eps)) + 1
-    prefixes = ordered.select(*block, item, "_tokens", F.explode(F.slice("_tokens", 1, prefix_len.cast("int"))).alias("_tok"))
-    a = prefixes.select(*block, "_tok", F.col(item).alias("_set_a"), F.col("_tokens").alias("_ta"))
-    b = prefixes.select(*block, "_tok", F.col(item).alias("_set_b"), F.col("_tokens").alias("_tb"))
+    prefixes = ordered.select(*block, F.struct("_min", "_r").alias("_set"), "_tokens", F.explode(F.slice("_tokens", 1, prefix_len.cast("int"))).alias("_tok"))
+    a = prefixes.select(*block, "_tok", F.col("_set").alias("_set_a"), F.col("_tokens").alias("_ta"))
+    b = prefixes.select(*block, "_tok", F.col("_set").alias("_set_b"), F.col("_tokens").alias("_tb"))
     near_size = F.least(F.size("_ta"), F.size("_tb")) >= F.greatest(F.size("_ta"), F.size("_tb")) * F.lit(threshold) - F.lit(eps)
     candidates = a.join(b, [*block, "_tok"]).filter((F.col("_set_a") < F.col("_set_b")) & near_size)
     shared = F.size(F.array_intersect("_ta", "_tb"))
