@@ -7,11 +7,13 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset, data_dir
 from tests.test_history_fold import apply_day_by_day
+from vendorvault.operators.scd2 import fold_feed
 from vendorvault.plans import history, history_views, ingest, lineage, pipeline, reports, star
-from vendorvault.schema import HISTORY_COLUMNS, OPEN_END, VENDOR_COLUMNS
+from vendorvault.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, OPEN_END, VENDOR_COLUMNS, VENDOR_TYPES
 from vendorvault.sources import tables
 from vendorvault.sources.warehouse import Warehouse
 
@@ -57,6 +59,23 @@ def test_history_as_known_on_every_day(spark, folder_name):
     assert not any((tuple(r[c] for c in HISTORY_COLUMNS), r["KNOWN_FROM"] - dt.timedelta(days=1)) in ends for r in known)
 
 
+def test_repeated_rows_cost_no_day_of_their_own(spark, monkeypatch):
+    stored = spark.createDataFrame([], HISTORY_SCHEMA)
+    day = lambda n: dt.date(2024, 1, n)
+    # Made-up rows: (feed day, day on which the row came, city); the row of the 4th came late.
+    rows = [(2, 3, "Aa"), (3, 4, "Aa"), (5, 6, "Aa"), (6, 7, "Bb"), (4, 8, "Cc"), (7, 9, "Bb")]
+    received = spark.createDataFrame([(day(f), dt.datetime(2024, 1, k, 12), 1, "f", 7, c) for f, k, c in rows], "FEED_DAY date, loaded_at timestamp, src_line int, feed_file string, VENDOR_ID int, CITY string")
+    received = received.select("FEED_DAY", *ingest.FEED_ORDER, *[F.col(c) if c in received.columns else F.lit(None).cast(VENDOR_TYPES[c]).alias(c) for c in VENDOR_COLUMNS])
+    folded = []
+    monkeypatch.setattr(lineage, "fold_feed", lambda h, feed, **more: folded.append(feed.select("_known.day").distinct().count()) or fold_feed(h, feed, **more))
+    known = lineage.history_as_known(stored, received, day(1)).select("CITY", "START_DATE", "END_DATE", "KNOWN_FROM", "KNOWN_TO").collect()
+    assert folded == [4]
+    assert as_multiset(known) == as_multiset([
+        ("Aa", day(2), OPEN_END, day(3), day(6)), ("Aa", day(2), day(5), day(7), day(7)), ("Bb", day(6), OPEN_END, day(7), day(7)),
+        ("Aa", day(2), day(3), day(8), OPEN_END), ("Cc", day(4), day(4), day(8), OPEN_END), ("Aa", day(5), day(5), day(8), OPEN_END), ("Bb", day(6), OPEN_END, day(8), OPEN_END),
+    ])
+
+
 @FOLDERS
 def test_lost_vendor_ids_are_found_again(spark, folder_name):
     folder = data_dir(folder_name)

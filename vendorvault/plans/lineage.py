@@ -17,7 +17,8 @@ from vendorvault.plans.feeds import utc_day
 from vendorvault.plans.ingest import FEED_ORDER, cleanse_feed, cleanse_rows, loaded_feed_rows
 from vendorvault.plans.landing import parse_csv_lines
 from vendorvault.plans.pipeline import all_feed_rows
-from vendorvault.schema import HISTORY_COLUMNS, OPEN_END, RAW_COLUMNS, VENDOR_COLUMNS
+from vendorvault.schema import HISTORY_COLUMNS, OPEN_END, RAW_COLUMNS, TRACKED_COLUMNS, VENDOR_COLUMNS
+from vendorvault.session import checkpoint_dir
 from vendorvault.sources import tables
 from vendorvault.sources.warehouse import Warehouse
 
@@ -51,20 +52,36 @@ def trace_feed_rows(spark: SparkSession, folder: str, warehouse: Warehouse | Non
     return warehouse.read("feed_trace")
 
 
+def drop_known_repeats(arrived: DataFrame) -> DataFrame:
+    """Drop rows whose tracked values equal those of the vendor's feed day before, if that one's last row was known by then.
+
+    From the day on which such a row is known, it always follows its equal, so it never changes the history.
+    """
+    order = Window.partitionBy("VENDOR_ID").orderBy("FEED_DAY", "_from")
+    before = lambda c: F.lag(c).over(order)
+    repeats = (before("FEED_DAY") < F.col("FEED_DAY")) & (before("_from") <= F.col("_from"))
+    for c in TRACKED_COLUMNS:
+        repeats = repeats & F.col(c).eqNullSafe(before(c))
+    return arrived.withColumn("_repeats", F.coalesce(repeats, F.lit(False))).filter(~F.col("_repeats")).drop("_repeats")
+
+
 def history_as_known(history: DataFrame, received: DataFrame, since: dt.date) -> DataFrame:
     """Every version that ``history`` and the feed held on any day from ``since`` on, with the days on which they did.
 
     ``received`` holds cleansed feed rows with their ``FEED_ORDER``; a row is known from the UTC date of
     its ``loaded_at``. Only days on which a vendor's own rows came in can change what was known about
-    it, so each vendor is folded once for each of these days. VENDOR_SK is NULL for added versions.
+    it, so each vendor is folded once for each of these days. Rows that never tell anything new are left
+    out before, with their days. VENDOR_SK is NULL for added versions.
     """
+    checkpoint_dir(history.sparkSession)
     known = F.greatest(utc_day("loaded_at"), F.lit(since))
     arrived = latest_per_key(received.withColumn("_from", known), ["VENDOR_ID", "FEED_DAY", "_from"], FEED_ORDER)
     until = lambda order: F.coalesce(F.date_sub(F.lead("_from").over(order), 1), F.lit(OPEN_END))
-    valid = arrived.withColumn("_to", until(Window.partitionBy("VENDOR_ID", "FEED_DAY").orderBy("_from")))
+    arrived = arrived.withColumn("_to", until(Window.partitionBy("VENDOR_ID", "FEED_DAY").orderBy("_from")))
+    valid = drop_known_repeats(arrived).select("FEED_DAY", *VENDOR_COLUMNS, "_from", "_to").checkpoint(eager=True)
 
-    vendors = arrived.select("VENDOR_ID").distinct()
-    days = arrived.select("VENDOR_ID", "_from").unionByName(vendors.withColumn("_from", F.lit(since))).distinct()
+    vendors = valid.select("VENDOR_ID").distinct()
+    days = valid.select("VENDOR_ID", "_from").unionByName(vendors.withColumn("_from", F.lit(since))).distinct()
     order = Window.partitionBy("VENDOR_ID").orderBy("_from")
     days = days.select(F.col("VENDOR_ID").alias("_id"), F.struct(F.row_number().over(order).alias("n"), F.col("_from").alias("day"), until(order).alias("to")).alias("_known"))
 
