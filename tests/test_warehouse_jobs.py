@@ -115,6 +115,15 @@ def test_late_files_correct_the_history(spark, folder_name):
         assert before.get((r["VENDOR_ID"], r["START_DATE"]), r["VENDOR_SK"]) == r["VENDOR_SK"]
 
 
+def test_late_files_do_not_cleanse_the_loaded_feed_again(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    cleansed = []
+    for module in (corrections, ingest):
+        monkeypatch.setattr(module, "cleanse_feed", lambda rows, f=module.cleanse_feed: cleansed.append(rows.count()) or f(rows))
+    corrections.backfill_late_files(spark, folder)
+    assert sum(cleansed) == pipeline.all_feed_rows(spark, folder).count()
+
+
 @FOLDERS
 def test_measures_hang_on_the_version_of_their_day(spark, folder_name):
     folder = data_dir(folder_name)
