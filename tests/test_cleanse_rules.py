@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from vendorvault.functions import cleanse
+from vendorvault.schema import RAW_COLUMNS
 
 D = dt.date
 
@@ -139,3 +141,15 @@ def test_read_double(spark, raw, want):
 
 def test_phone_digits(spark):
     assert _apply(spark, cleanse.phone_digits, ["+91-900 000 0001", "abc", None]) == ["919000000001", "", None]
+
+
+def test_rules_together_stay_short_enough_to_be_compiled(spark, capsys):
+    raw = spark.range(1).select(*[F.col("id").cast("string").alias(c) for c in RAW_COLUMNS])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cleanse.cleanse_vendor_rows(raw, []).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

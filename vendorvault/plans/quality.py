@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorvault.functions.cleanse import clean_phone, date_from_parts, mixed_date_parts, read_double, read_int
+from vendorvault.functions.cleanse import clean_phone, date_from_text, mixed_date_text, read_double, read_int
 from vendorvault.plans.cleansing import name_standardization
 from vendorvault.plans.ingest import cleanse_snapshot, cleansed_snapshot
 from vendorvault.schema import OPEN_END, RAW_COLUMNS
@@ -181,8 +181,8 @@ _TARGETS = {
     "total_orders": ("int", read_int),
     "projected_amount": ("double", read_double),
     "rating": ("double", read_double),
-    "contract_start": ("date", lambda c: date_from_parts(f"_parts_{c}")),
-    "contract_end": ("date", lambda c: date_from_parts(f"_parts_{c}")),
+    "contract_start": ("date", lambda c: date_from_text(f"_text_{c}")),
+    "contract_end": ("date", lambda c: date_from_text(f"_text_{c}")),
     "phone": ("string", clean_phone),
 }
 
@@ -190,7 +190,7 @@ _TARGETS = {
 def dq_type_conformance(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw column, values present in the raw text that cleansing would lose."""
     raw = tables.vendor_master_raw(spark, folder)
-    raw = raw.withColumns({f"_parts_{c}": mixed_date_parts(c) for c in ["contract_start", "contract_end"]})
+    raw = raw.withColumns({f"_text_{c}": mixed_date_text(c) for c in ["contract_start", "contract_end"]})
     aggs = []
     for i, c in enumerate(RAW_COLUMNS):
         rule = _TARGETS.get(c)
