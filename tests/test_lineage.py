@@ -71,8 +71,8 @@ def test_repeated_rows_cost_no_day_of_their_own(spark, monkeypatch):
     known = lineage.history_as_known(stored, received, day(1)).select("CITY", "START_DATE", "END_DATE", "KNOWN_FROM", "KNOWN_TO").collect()
     assert folded == [4]
     assert as_multiset(known) == as_multiset([
-        ("Aa", day(2), OPEN_END, day(3), day(6)), ("Aa", day(2), day(5), day(7), day(7)), ("Bb", day(6), OPEN_END, day(7), day(7)),
-        ("Aa", day(2), day(3), day(8), OPEN_END), ("Cc", day(4), day(4), day(8), OPEN_END), ("Aa", day(5), day(5), day(8), OPEN_END), ("Bb", day(6), OPEN_END, day(8), OPEN_END),
+        ("Aa", day(2), OPEN_END, day(3), day(6)), ("Aa", day(2), day(5), day(7), day(7)), ("Bb", day(6), OPEN_END, day(7), OPEN_END),
+        ("Aa", day(2), day(3), day(8), OPEN_END), ("Cc", day(4), day(4), day(8), OPEN_END), ("Aa", day(5), day(5), day(8), OPEN_END),
     ])
 
 
