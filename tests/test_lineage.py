@@ -76,6 +76,26 @@ def test_repeated_rows_cost_no_day_of_their_own(spark, monkeypatch):
     ])
 
 
+def test_past_beliefs_are_folded_from_one_copy_of_each_row(spark, monkeypatch):
+    day = lambda n: dt.date(2024, 1, n)
+    version = lambda key, vendor, city: tuple({"VENDOR_SK": key, "VENDOR_ID": vendor, "CITY": city, "START_DATE": day(1), "END_DATE": OPEN_END, "IS_CURRENT": 1}.get(c) for c in HISTORY_COLUMNS)
+    stored = spark.createDataFrame([version(1, 7, "Aa"), version(2, 8, "Aa"), version(3, None, "Aa")], HISTORY_SCHEMA)
+    # Made-up rows: (feed day, day on which the row came, vendor, city); vendor 9 is new, and one file has no feed day.
+    rows = [(2, 3, 7, "Bb"), (4, 4, 7, "Bb"), (None, 5, 7, "Cc"), (6, 6, 7, None), (7, 7, 7, "Dd"), (7, 8, 9, "Aa")]
+    received = spark.createDataFrame([(f and day(f), dt.datetime(2024, 1, k, 12), 1, "f", v, c) for f, k, v, c in rows], "FEED_DAY date, loaded_at timestamp, src_line int, feed_file string, VENDOR_ID int, CITY string")
+    received = received.select("FEED_DAY", *ingest.FEED_ORDER, *[F.col(c) if c in received.columns else F.lit(None).cast(VENDOR_TYPES[c]).alias(c) for c in VENDOR_COLUMNS])
+    folded = []
+    monkeypatch.setattr(lineage, "fold_feed", lambda h, feed, **more: folded.append(feed.count()) or fold_feed(h, feed, **more))
+    known = lineage.history_as_known(stored, received, day(1)).select("VENDOR_SK", "VENDOR_ID", "CITY", "START_DATE", "END_DATE", "KNOWN_FROM", "KNOWN_TO").collect()
+    assert as_multiset(known) == as_multiset([
+        (1, 7, "Aa", day(1), OPEN_END, day(1), day(2)), (1, 7, "Aa", day(1), day(1), day(3), day(4)), (1, 7, "Aa", day(1), None, day(5), OPEN_END),
+        (None, 7, "Cc", None, day(1), day(5), OPEN_END), (None, 7, "Bb", day(2), OPEN_END, day(3), day(6)), (None, 7, "Bb", day(2), day(6), day(7), OPEN_END),
+        (None, 7, "Dd", day(7), OPEN_END, day(7), OPEN_END), (None, 9, "Aa", day(7), OPEN_END, day(8), OPEN_END),
+        (2, 8, "Aa", day(1), OPEN_END, day(1), OPEN_END), (3, None, "Aa", day(1), OPEN_END, day(1), OPEN_END),
+    ])
+    assert folded == [5]
+
+
 @FOLDERS
 def test_lost_vendor_ids_are_found_again(spark, folder_name):
     folder = data_dir(folder_name)

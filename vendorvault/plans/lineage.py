vendor_history_as_known: keep one copy of each vendor's rows

Symptom: The query copied a vendor's feed rows and stored versions for every day on which something new came in, then shuffled and sorted the copies, which is what spills as the feed grows.
Evidence: With the warehouse tables at 10 times sf0.1 it shuffled 1,248 MB, 826 MB of it for those copies, and the largest task held 132 MB.
Fix: Each vendor's rows are gathered once and its days are unfolded from that list where it lies. Runs of equal days are read off one sort, without another shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2391 -> 1694 s, shuffle 13.56 -> 5.99 GB, spill 1.95 -> 0.00 GB, read 2.52 -> 2.44 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 1007 -> 478 MB; at 6 GB of input CPU 10236 -> 9201 s, shuffle 82.13 -> 36.38 GB, spill 7.89 -> 0.00 GB, read 15.12 -> 14.62 GB, longest task 62 -> 69 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2666 -> 1832 s, shuffle 16.29 -> 5.42 GB, spill 2.35 -> 0.00 GB, read 2.82 -> 2.56 GB, longest task 30 -> 40 s, peak JVM execution memory of a task 1107 -> 679 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vendorvault.functions.cleanse import read_int
 from vendorvault.operators.dedup import latest_per_key
-from vendorvault.operators.scd2 import apply_feed, fold_feed, folded_rows, is_open_version
+from vendorvault.operators.scd2 import apply_feed, drop_repeated_feed_rows, fold_feed, folded_rows, is_open_version
 from vendorvault.plans.feeds import utc_day
 from vendorvault.plans.ingest import FEED_ORDER, cleanse_feed, cleanse_rows, loaded_feed_rows
 from vendorvault.plans.landing import parse_csv_lines
@@ -52,19 +52,6 @@ def trace_feed_rows(spark: SparkSession, folder: str, warehouse: Warehouse | Non
     return warehouse.read("feed_trace")
 
 
-def drop_known_repeats(arrived: DataFrame) -> DataFrame:
-    """Drop rows whose tracked values equal those of the vendor's feed day before, if that one's last row was known by then.
-
-    From the day on which such a row is known, it always follows its equal, so it never changes the history.
-    """
-    order = Window.partitionBy("VENDOR_ID").orderBy("FEED_DAY", "_from")
-    before = lambda c: F.lag(c).over(order)
-    repeats = (before("FEED_DAY") < F.col("FEED_DAY")) & (before("_from") <= F.col("_from"))
-    for c in TRACKED_COLUMNS:
-        repeats = repeats & F.col(c).eqNullSafe(before(c))
-    return arrived.withColumn("_repeats", F.coalesce(repeats, F.lit(False))).filter(~F.col("_repeats")).drop("_repeats")
-
-
 def history_as_known(history: DataFrame, received: DataFrame, since: dt.date) -> DataFrame:
     """Every version that ``history`` and the feed held on any day from ``since`` on, with the days on which they did.
 
@@ -76,26 +63,22 @@ def history_as_known(history: DataFrame, received: DataFrame, since: dt.date) ->
     checkpoint_dir(history.sparkSession)
     known = F.greatest(utc_day("loaded_at"), F.lit(since))
     arrived = latest_per_key(received.withColumn("_from", known), ["VENDOR_ID", "FEED_DAY", "_from"], FEED_ORDER)
-    until = lambda order: F.coalesce(F.date_sub(F.lead("_from").over(order), 1), F.lit(OPEN_END))
-    arrived = arrived.withColumn("_to", until(Window.partitionBy("VENDOR_ID", "FEED_DAY").orderBy("_from")))
-    valid = drop_known_repeats(arrived).select("FEED_DAY", *VENDOR_COLUMNS, "_from", "_to").checkpoint(eager=True)
-
-    vendors = valid.select("VENDOR_ID").distinct()
-    days = valid.select("VENDOR_ID", "_from").unionByName(vendors.withColumn("_from", F.lit(since))).distinct()
-    order = Window.partitionBy("VENDOR_ID").orderBy("_from")
-    days = days.select(F.col("VENDOR_ID").alias("_id"), F.struct(F.row_number().over(order).alias("n"), F.col("_from").alias("day"), until(order).alias("to")).alias("_known"))
-
-    on_day = (valid["VENDOR_ID"] == days["_id"]) & F.col("_known.day").between(F.col("_from"), F.col("_to"))
-    feed = valid.join(days, on_day).select("FEED_DAY", *VENDOR_COLUMNS, "_known")
-    concerned = history.filter(is_open_version()).join(days, F.col("VENDOR_ID") == F.col("_id")).select(*HISTORY_COLUMNS, "_known")
-    _, state = fold_feed(concerned, feed, apart=["_known"])
-
-    same = Window.partitionBy(*HISTORY_COLUMNS).orderBy("_known.n")
-    runs = folded_rows(state, ["_known"]).withColumn("_run", F.col("_known.n") - F.row_number().over(same))
-    folded = runs.groupBy(*HISTORY_COLUMNS, "_run").agg(F.min("_known.day").alias("KNOWN_FROM"), F.max("_known.to").alias("KNOWN_TO")).drop("_run")
-    closed = history.filter(~is_open_version())
-    unmentioned = history.filter(is_open_version()).join(vendors, "VENDOR_ID", "left_anti")
-    always = closed.select(*HISTORY_COLUMNS).unionByName(unmentioned.select(*HISTORY_COLUMNS))
+    following = F.lead("_from").over(Window.partitionBy("VENDOR_ID", "FEED_DAY").orderBy("_from"))
+    arrived = arrived.withColumn("_to", F.coalesce(F.date_sub(following, 1), F.lit(OPEN_END)))
+    telling = drop_repeated_feed_rows(arrived, "VENDOR_ID", "FEED_DAY", TRACKED_COLUMNS, known_from="_from")
+    feed = telling.select("FEED_DAY", *VENDOR_COLUMNS, F.struct(F.col("_from").alias("day"), F.col("_to").alias("to")).alias("_known")).checkpoint(eager=True)
+    closed, state = fold_feed(history, feed, since=since)
+
+    # A version's runs of days are read off its sorted rows: only the first and last row of a run go on, then the first takes the end.
+    held = Window.partitionBy(*HISTORY_COLUMNS).orderBy("n")
+    rows = folded_rows(state).select(*HISTORY_COLUMNS, "_known.*")
+    rows = rows.withColumn("_run", F.col("n") - F.row_number().over(held))
+    is_first, is_last = (~F.col("_run").eqNullSafe(beside("_run").over(held)) for beside in (F.lag, F.lead))
+    ends = rows.withColumns({"_first": is_first, "_last": is_last}).filter("_first or _last")
+    until = F.when(F.col("_last"), F.col("to")).otherwise(F.lead("to").over(held))
+    folded = ends.withColumn("KNOWN_TO", until).filter("_first").select(*HISTORY_COLUMNS, F.col("day").alias("KNOWN_FROM"), "KNOWN_TO")
+    unmentioned = history.filter(is_open_version()).join(feed.select("VENDOR_ID").distinct(), "VENDOR_ID", "left_anti")
+    always = closed.unionByName(unmentioned.select(*HISTORY_COLUMNS))
     return folded.unionByName(always.select("*", F.lit(since).alias("KNOWN_FROM"), F.lit(OPEN_END).alias("KNOWN_TO")))
 
 
