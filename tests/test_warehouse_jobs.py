@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pytest
@@ -30,6 +31,15 @@ def test_appended_loads_and_replaced_days(spark):
     assert wh.read("t", version=1).count() == 5
 
 
+def test_only_later_loads_are_searched_for_replaced_days(spark):
+    wh = Warehouse.scratch(spark)
+    for rows in ([(1, 1), (2, 2), (None, 3), (None, 3)], [(2, 4), (2, 4)], [(None, 5), (3, 6)], [(3, 7)]):
+        wh.append("t", spark.createDataFrame(rows, "day int, id int"))
+    latest = wh.read_latest("t", "day")
+    assert as_multiset(latest.select("day", "id").collect()) == as_multiset([(1, 1), (2, 4), (2, 4), (None, 5), (3, 7)])
+    assert re.search(r"PartitionFilters: [^]]*load_no#\d+ > 1", latest._jdf.queryExecution().executedPlan().toString())
+
+
 @FOLDERS
 def test_landed_files_join_the_daily_table_once(spark, folder_name):
     folder = data_dir(folder_name)

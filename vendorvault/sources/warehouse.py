load_csv_folders: search only later loads for replaced feed days

Symptom: Reading the current rows of the daily table read the whole table twice, once only to find the last load of each feed day.
Evidence: With the warehouse tables at 10 times sf0.1 the last step of the query read 3.06 million rows to return 1.60 million.
Fix: Only a later load can replace a day, so the first and largest load is no longer searched for its days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2221 -> 1645 s, shuffle 6.62 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.85 GB, longest task 51 -> 31 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 10155 -> 7227 s, shuffle 40.17 -> 26.79 GB, spill 0.00 -> 0.00 GB, read 30.38 -> 29.49 GB, longest task 110 -> 53 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 2115 -> 1582 s, shuffle 6.25 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.66 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -73,11 +73,14 @@ class Warehouse:
         return self._read_loads(table, version)[0].drop("load_no")
 
     def read_latest(self, table: str, key: str) -> DataFrame:
-        """For each value of ``key``, a column of few values such as the feed day, the rows of the last load that has it."""
+        """For each value of ``key``, a column of few values such as the feed day, the rows of the last load that has it.
+
+        Only later loads can replace rows, so the first one, usually the largest, is not searched for its values.
+        """
         rows, loads = self._read_loads(table)
         if loads > 1:
-            last = rows.groupBy(F.col(key).alias("_key")).agg(F.max("load_no").alias("_last"))
-            rows = rows.join(F.broadcast(last), rows[key].eqNullSafe(last["_key"]) & (rows["load_no"] == last["_last"]), "left_semi")
+            last = rows.filter("load_no > 1").groupBy(F.col(key).alias("_key")).agg(F.max("load_no").alias("_last"))
+            rows = rows.join(F.broadcast(last), rows[key].eqNullSafe(last["_key"]) & (rows["load_no"] < last["_last"]), "left_anti")
         return rows.drop("load_no")
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
