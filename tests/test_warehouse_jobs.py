@@ -40,6 +40,20 @@ def test_only_later_loads_are_searched_for_replaced_days(spark):
     assert re.search(r"PartitionFilters: [^]]*load_no#\d+ > 1", latest._jdf.queryExecution().executedPlan().toString())
 
 
+def test_landed_lines_are_parsed_once(spark, monkeypatch):
+    # Made-up lines: a quoted empty value, a missing one, an empty line, an open quote, a missing field, and a file without a header.
+    texts = ["vendor_id,city", '7,""', ",Aa", "", '8,"Bb', "9"]
+    lines = spark.createDataFrame([("a_20240102_.csv", n, t) for n, t in enumerate(texts, 1)] + [("b_20240102_.csv", 2, "1,Aa")], "file_name string, line_no int, line string")
+    given = []
+    monkeypatch.setattr(landing, "store_feed", lambda wh, rows: given.append(rows) or ingest.store_feed(wh, rows))
+    wh = Warehouse.scratch(spark)
+    landing.load_landed_lines(wh, lines, spark.createDataFrame([], "file_name string, feed_day date, arrived_at timestamp"))
+    assert as_multiset(wh.read("bronze_vendor_feed").select("src_line", "vendor_id", "city", "phone").collect()) == as_multiset([(2, "7", "", None), (3, None, "Aa", None)])
+    bad = [("a_20240102_.csv", 5, '8,"Bb'), ("a_20240102_.csv", 6, "9"), ("b_20240102_.csv", 2, "1,Aa")]
+    assert as_multiset(wh.read("quarantine_landed_lines").select("file_name", "line_no", "line").collect()) == as_multiset(bad)
+    assert "regexp_extract_all" not in given[0]._jdf.queryExecution().toString()
+
+
 @FOLDERS
 def test_landed_files_join_the_daily_table_once(spark, folder_name):
     folder = data_dir(folder_name)

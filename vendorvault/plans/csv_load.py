load_csv_folders: parse delivered lines once

Symptom: Numbering, splitting and checking the lines of the delivered files was done again for every table filled from them: five times for daily files, twice for initial ones.
Evidence: With the warehouse tables at 10 times sf0.1 the query read 15.57 million rows, shuffled 672 MB and took 295 CPU seconds in tasks; each repeat shuffled about 48 MB.
Fix: The parsed lines are written once to a scratch folder and all tables are filled from there. Feed days are listed only if stored days may have to be replaced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2221 -> 1645 s, shuffle 6.62 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.85 GB, longest task 51 -> 31 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 10155 -> 7227 s, shuffle 40.17 -> 26.79 GB, spill 0.00 -> 0.00 GB, read 30.38 -> 29.49 GB, longest task 110 -> 53 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 2115 -> 1582 s, shuffle 6.25 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.66 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -18,7 +18,7 @@ def load_csv_folders(warehouse: Warehouse, initial_path: str, daily_path: str, m
     the feed. Returns the cleansed rows of both, DELIVERY being ``initial`` or the feed day.
     Loading the same folders again changes nothing.
     """
-    initial = landing.classify_lines(read_csv_lines(warehouse.spark, initial_path))
+    initial = landing.store_classified(landing.classify_lines(read_csv_lines(warehouse.spark, initial_path)))
     landing.quarantine_malformed(warehouse, initial)
     raw = landing.rows_from_lines(initial).select(
         F.col("file_name").alias("src_file"), F.col("line_no").alias("src_line"), *RAW_COLUMNS

@@ -107,8 +107,7 @@ def store_feed(warehouse: Warehouse, feed_rows: DataFrame) -> None:
     The cleansed rows leave their reduction sorted by feed day, so a reader of some days skips the rest.
     """
     batch = feed_rows.select("FEED_DAY", *FEED_ORDER, *RAW_COLUMNS)
-    days = [r["FEED_DAY"] for r in batch.select("FEED_DAY").distinct().collect()]
-    if not days:
+    if batch.isEmpty():
         return
     new = batch
     if warehouse.exists("bronze_vendor_feed"):
@@ -119,6 +118,7 @@ def store_feed(warehouse: Warehouse, feed_rows: DataFrame) -> None:
     warehouse.append_missing("quarantine_vendor_feed", rejected, ["feed_file", "src_line"])
     daily = cleanse_feed(batch)
     if warehouse.exists("silver_vendor_daily"):
+        days = [r["FEED_DAY"] for r in batch.select("FEED_DAY").distinct().collect()]
         same_day = F.col("FEED_DAY").isin([d for d in days if d is not None])
         if None in days:
             same_day = same_day | F.col("FEED_DAY").isNull()

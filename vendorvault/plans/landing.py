@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vendorvault.plans.ingest import cleanse_feed, store_feed, with_feed_day
 from vendorvault.schema import RAW_COLUMNS, VENDOR_COLUMNS
+from vendorvault.session import scratch_path
 from vendorvault.sources import tables
 from vendorvault.sources.warehouse import Warehouse
 
@@ -84,6 +85,17 @@ def classify_lines(lines: DataFrame, known_headers: DataFrame | None = None) ->
     return with_fields.withColumn("_status", status)
 
 
+def store_classified(classified: DataFrame) -> DataFrame:
+    """The lines of ``classify_lines`` read from a scratch folder, so that several tables are filled from lines parsed once.
+
+    Only malformed lines keep their text; of the others the fields are enough.
+    """
+    folder = scratch_path(classified.sparkSession, "classified-lines")
+    text = F.when(F.col("_status") == "malformed", F.col("line")).alias("line")
+    classified.select("file_name", "line_no", text, "_names", "_fields", "_status").write.parquet(folder)
+    return classified.sparkSession.read.parquet(folder)
+
+
 def rows_from_lines(classified: DataFrame) -> DataFrame:
     """Vendor rows of the well-formed lines, fields mapped by header name.
 
@@ -198,7 +210,7 @@ def load_landed_lines(warehouse: Warehouse, lines: DataFrame, manifest: DataFram
     """
     if warehouse.exists("landed_files_ingested"):
         lines = lines.join(warehouse.read("landed_files_ingested"), "file_name", "left_anti")
-    classified = classify_lines(lines)
+    classified = store_classified(classify_lines(lines))
     quarantine_malformed(warehouse, classified)
     store_feed(warehouse, as_feed_rows(with_arrival(rows_from_lines(classified), manifest)))
     warehouse.append_missing("landed_files_ingested", lines.select("file_name").distinct(), ["file_name"])
